@@ -82,6 +82,25 @@ def publish_catalog(spark: SparkSession, root: str, out: str | None = None) -> D
     return publish_tables(spark, tables, out or root)
 
 
+def gate_outcome(tables: Mapping[str, DataFrame]) -> DataFrame:
+    """One row: the counts gates 1 and 2 compare and the outcome a publish would have.
+
+    ``outcome`` is ``publishes`` or ``stops at gate N`` for the first gate that fails.
+    """
+    meta, links, full = build_curated(tables)
+    report = C.gate_report(meta, links, full)
+    first_failed = F.min(F.when(~F.col("passed"), F.col("gate")))
+    row = report.agg(
+        F.max(F.when(F.col("gate") == 1, F.col("measured"))).alias("g1_rows"),
+        F.max(F.when(F.col("gate") == 1, F.col("expected"))).alias("g1_keys"),
+        F.max(F.when(F.col("gate") == 2, F.col("measured"))).alias("g2_rows"),
+        F.max(F.when(F.col("gate") == 2, F.col("expected"))).alias("g2_keys"),
+        first_failed.alias("__failed"),
+    )
+    outcome = F.when(F.col("__failed").isNull(), F.lit("publishes")).otherwise(F.concat(F.lit("stops at gate "), F.col("__failed").cast("string")))
+    return row.select("g1_rows", "g1_keys", "g2_rows", "g2_keys", outcome.alias("outcome"))
+
+
 def refresh_catalog(spark: SparkSession, snapshot: str, root: str, required: Sequence[str] = REQUIRED_TABLES) -> DataFrame:
     """Validate a snapshot, export every table into ``root``, then publish the curated datasets.
 
@@ -94,3 +113,39 @@ def refresh_catalog(spark: SparkSession, snapshot: str, root: str, required: Seq
     return raw.select(F.col("table_name").alias("dataset"), F.lit("raw").alias("kind"), "rows").unionByName(
         curated.select("dataset", F.lit("curated").alias("kind"), "rows")
     )
+
+
+def refresh_catalogs(spark: SparkSession, targets: Sequence[tuple[str, str]], required: Sequence[str] = REQUIRED_TABLES) -> DataFrame:
+    """Refresh several catalogs, each ``(snapshot path, output root)`` into its own root.
+
+    Catalogs run one after another and independently: a failure in one leaves the others'
+    outputs as they are, and is raised after all have run. Returns ``(catalog, dataset, kind,
+    rows)`` with the row counts read back from each catalog's root.
+    """
+    import os
+
+    from catalake.sources.tables import read_table
+
+    roots = [r.rstrip("/") for _, r in targets]
+    if len(set(roots)) != len(roots):
+        raise ValueError("each catalog needs its own output root")
+    frames, errors = [], []
+    for path, root in targets:
+        catalog = os.path.splitext(os.path.basename(path))[0]
+        try:
+            manifest = refresh_catalog(spark, path, root, required).collect()
+        except Exception as exc:
+            errors.append(f"{catalog}: {exc}")
+            continue
+        for r in manifest:
+            frames.append(
+                read_table(spark, root, r["dataset"]).agg(F.count(F.lit(1)).cast("bigint").alias("rows")).select(
+                    F.lit(catalog).alias("catalog"), F.lit(r["dataset"]).alias("dataset"), F.lit(r["kind"]).alias("kind"), "rows"
+                )
+            )
+    if errors:
+        raise CheckFailed("catalog refresh failed for " + "; ".join(errors))
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f)
+    return out

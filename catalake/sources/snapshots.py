@@ -212,3 +212,27 @@ __all__ = [
     "list_tables",
     "schema_inventory",
 ]
+
+
+def export_snapshots(spark: SparkSession, targets: Sequence[tuple[str, str]], required: Sequence[str] = REQUIRED_TABLES) -> DataFrame:
+    """Export several snapshots in one job, each ``(snapshot path, output root)`` into its own root.
+
+    All snapshots are checked first (in parallel, on executors) and the job fails before any
+    export if one of them fails. Roots must differ, so equal table names never overwrite each
+    other. Returns ``(snapshot, table_name, rows)``.
+    """
+    roots = [r.rstrip("/") for _, r in targets]
+    if len(set(roots)) != len(roots):
+        raise ValueError("each snapshot needs its own output root")
+    require(check_snapshots(spark, [p for p, _ in targets], required), "snapshot check")
+
+    def one(target: tuple[str, str]) -> DataFrame:
+        path, root = target
+        return export_database(spark, path, root).select(F.lit(database_name(path)).alias("snapshot"), "table_name", "rows")
+
+    with ThreadPoolExecutor(max_workers=max(1, min(4, len(targets)))) as pool:
+        manifests = list(pool.map(one, targets))
+    out = manifests[0]
+    for m in manifests[1:]:
+        out = out.unionByName(m)
+    return out
