@@ -7,6 +7,8 @@ their results are read back from there, so they stay valid after the job returns
 
 from __future__ import annotations
 
+import pathlib
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +24,19 @@ from catalake.functions.columns import full_path
 from catalake.streaming import files as S
 
 
+SQL_DIR = pathlib.Path(__file__).with_name("sql")
+
+
+def reference_sql(name: str) -> str:
+    """DuckDB SQL stating what the job ``name`` returns, over the raw tables as named views."""
+    return (SQL_DIR / f"{name}.sql").read_text()
+
+
+def reference_sql_names() -> list[str]:
+    """Names of the jobs that have reference SQL."""
+    return sorted(p.stem for p in SQL_DIR.glob("*.sql"))
+
+
 def _raw(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {n: read_table(spark, root, n) for n in A.RAW_TABLES}
 

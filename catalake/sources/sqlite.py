@@ -194,10 +194,12 @@ def _partitions(path: str, table: str, column_names: Sequence[str], wanted: int
         if alias is None:
             return None, [RowidRange(0, None, None)]
         low, high = conn.execute(f"SELECT min({alias}), max({alias}) FROM {quote_identifier(table)}").fetchone()
+        rows = None if wanted or low is None else conn.execute(f"SELECT count(*) FROM {quote_identifier(table)}").fetchone()[0]
     if low is None:
         return alias, [RowidRange(0, 0, -1)]
     span = high - low + 1
-    n = wanted if wanted else math.ceil(span / rows_per_partition)
+    # Sized by the real row count, so sparse rowids do not produce a flood of empty ranges.
+    n = wanted if wanted else math.ceil(rows / rows_per_partition)
     n = max(1, min(n, span))
     step = math.ceil(span / n)
     parts = []
