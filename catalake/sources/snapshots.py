@@ -126,17 +126,21 @@ def check_snapshots(spark: SparkSession, paths: Sequence[str], required: Sequenc
     """
     listing = list_tables(spark, paths)
     req = F.array(*[F.lit(n) for n in sorted(set(required))])
-    per_path = listing.groupBy("path", "database").agg(
-        F.max(F.col("error").isNull()).alias("readable"),
-        F.count("name").cast("bigint").alias("n_tables"),
+    per_path = listing.groupBy("path").agg(
+        F.max(F.col("error").isNull()).alias("__readable"),
+        F.count("name").cast("bigint").alias("__n"),
         F.collect_set("name").alias("__names"),
     )
-    return per_path.select(
+    inputs = spark.createDataFrame([(str(p), database_name(str(p))) for p in paths], "path string, database string")
+    # A readable file without any table lists no rows, so every path is kept from the inputs.
+    joined = inputs.join(per_path, "path", "left")
+    names = F.coalesce(F.col("__names"), F.array().cast("array<string>"))
+    return joined.select(
         "path",
         "database",
-        "readable",
-        "n_tables",
-        F.array_sort(F.array_except(req, F.col("__names"))).alias("missing"),
+        F.coalesce(F.col("__readable"), F.lit(True)).alias("readable"),
+        F.coalesce(F.col("__n"), F.lit(0).cast("bigint")).alias("n_tables"),
+        F.array_sort(F.array_except(req, names)).alias("missing"),
     ).withColumn("passed", F.col("readable") & (F.col("n_tables") > 0) & (F.size("missing") == 0))
 
 
