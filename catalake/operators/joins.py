@@ -8,12 +8,27 @@ from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # A lookup side at or below this many rows is broadcast; above it the join shuffles instead.
 DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
 
+# Constant that many-to-one join keys are XOR-encoded with (see ``encoded_key``).
+KEY_MASK = 1
+
+
+def encoded_key(c: Column, mask: int = KEY_MASK) -> Column:
+    """A bijective encoding of an integer join key (XOR with a constant; NULL stays NULL).
+
+    Joining on the encoded key on both sides gives the same matches as the plain key, but Spark
+    can no longer reuse a partitioning of the smaller side that already hashes the plain key
+    (an aggregate or another join on it). That side then gets a shuffle stage of its own, which
+    is what adaptive execution needs to split a skewed key of the larger side across tasks.
+    A join over a result that was itself joined on an encoded key takes another ``mask``.
+    """
+    return c.bitwiseXOR(F.lit(mask))
+
 
 def _columns(columns: Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]:
     if isinstance(columns, Mapping):
@@ -82,11 +97,13 @@ def attach_parent(
     """Add ``columns`` of the parent row whose ``key`` equals the child's ``fk``; orphans are kept.
 
     A child with a NULL or dangling ``fk`` keeps its own columns and gets NULL parent columns.
+    The keys are integers joined through :func:`encoded_key`, so a parent owning a large share of
+    the children is split by adaptive skew handling.
     """
     picked = _columns(columns)
-    right = parent.select(F.col(key).alias("__parent_key"), *[F.col(s).alias(o) for s, o in picked])
+    right = parent.select(encoded_key(F.col(key)).alias("__parent_key"), *[F.col(s).alias(o) for s, o in picked])
     right = right.where(F.col("__parent_key").isNotNull())
-    return child.join(right, child[fk] == right["__parent_key"], "left").drop("__parent_key")
+    return child.join(right, encoded_key(child[fk]) == right["__parent_key"], "left").drop("__parent_key")
 
 
 def attach_summary(detail: DataFrame, summary: DataFrame, key: str, columns: Sequence[str] | None = None) -> DataFrame:
@@ -94,8 +111,11 @@ def attach_summary(detail: DataFrame, summary: DataFrame, key: str, columns: Seq
 
     Detail rows with a NULL or unmatched key get NULL summary columns. The result has one column
     ``key`` (the detail's value) followed by the detail's other columns and the summary columns.
+    A summary usually comes out of an aggregate already hashed on ``key``; joining through
+    :func:`encoded_key` gives it its own shuffle stage so that a large group of detail rows can
+    still be split across tasks.
     """
     keep = columns if columns is not None else [c for c in summary.columns if c != key]
-    right = summary.select(F.col(key).alias("__summary_key"), *keep)
+    right = summary.select(encoded_key(F.col(key)).alias("__summary_key"), *keep)
     right = right.where(F.col("__summary_key").isNotNull())
-    return detail.join(right, detail[key] == right["__summary_key"], "left").drop("__summary_key")
+    return detail.join(right, encoded_key(detail[key]) == right["__summary_key"], "left").drop("__summary_key")

@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalake.operators.checks import check_no_orphans, check_non_empty, multiset_difference
+from catalake.operators.joins import encoded_key
 from catalake.plans.curated import RESOURCE_ATTRIBUTES
 
 # The raw tables every catalog snapshot must hold.
@@ -133,10 +134,14 @@ def dangling_values(df: DataFrame, column: str, target: DataFrame, target_key: s
 
 
 def orphan_files(rdatapaths: DataFrame, resources: DataFrame) -> DataFrame:
-    """Files whose ``resource_id`` is NULL (``null_key``) or matches no resource (``dangling``)."""
-    ids = resources.select(F.col("id").alias("resource_id")).where(F.col("resource_id").isNotNull()).distinct()
+    """Files whose ``resource_id`` is NULL (``null_key``) or matches no resource (``dangling``).
+
+    The distinct resource ids meet the files through an encoded key, so they are shuffled on
+    their own and a resource owning many files can be split across tasks.
+    """
+    ids = resources.select("id").where(F.col("id").isNotNull()).distinct().select(encoded_key(F.col("id")).alias("__key"))
     files = rdatapaths.select(F.col("id").alias("rdatapath_id"), "resource_id", "rdatapath", "rdataclass")
-    unmatched = files.join(ids, "resource_id", "left_anti")
+    unmatched = files.join(ids, encoded_key(files["resource_id"]) == ids["__key"], "left_anti")
     return unmatched.select(
         "rdatapath_id",
         "resource_id",
@@ -204,9 +209,10 @@ def metadata_full_consistency(metadata: DataFrame, full: DataFrame) -> DataFrame
     """
     compared = [*RESOURCE_ATTRIBUTES, "status", "location_prefix", "rdataclass"]
     meta = metadata.select(
-        F.col("resource_id").alias("__mid"), *[F.col(c).alias(f"__m_{c}") for c in compared]
+        encoded_key(F.col("resource_id"), mask=2).alias("__mid"), *[F.col(c).alias(f"__m_{c}") for c in compared]
     ).withColumn("__hit", F.lit(True))
-    joined = full.select("resource_id", *compared).join(meta, F.col("resource_id") == F.col("__mid"), "left")
+    detail = full.select("resource_id", *compared)
+    joined = detail.join(meta, encoded_key(detail["resource_id"], mask=2) == meta["__mid"], "left")
     hit = F.col("__hit").isNotNull()
     aggs = [F.count_if(~hit).cast("bigint").alias("__orphans")]
     aggs += [F.count_if(hit & ~F.col(c).eqNullSafe(F.col(f"__m_{c}"))).cast("bigint").alias(f"__x{i}") for i, c in enumerate(compared)]

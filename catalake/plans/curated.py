@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from catalake.functions.columns import full_path
 from catalake.operators.aggregates import collect_distinct
 from catalake.operators.checks import check_row_counts, check_unique
-from catalake.operators.joins import attach_parent, attach_summary, lookup
+from catalake.operators.joins import attach_parent, attach_summary, encoded_key, lookup
 
 # The twelve resource attributes the curated datasets carry, in published column order.
 RESOURCE_ATTRIBUTES = [
@@ -90,15 +90,11 @@ def resource_metadata(resources: DataFrame, statuses: DataFrame, location_prefix
 
     Classes are aggregated per ``resource_id`` on the files alone (combined map-side, so a
     resource owning a large share of all files is no hot spot) and then joined one-to-one to the
-    distinct decoded resources. Wide text is therefore never repeated per file. The distinct is
-    hashed on ``resource_id`` so that the following join reuses its partitioning.
+    distinct decoded resources. Wide text is therefore never repeated per file, and exact copies
+    of a resource collapse map-side before any shuffle.
     """
     decoded = decoded_resources(resources, statuses, location_prefixes, RESOURCE_ATTRIBUTES)
-    distinct_resources = (
-        decoded.withColumnRenamed("id", "resource_id")
-        .repartition("resource_id")
-        .dropDuplicates()
-    )
+    distinct_resources = decoded.withColumnRenamed("id", "resource_id").dropDuplicates()
     sets = resource_class_sets(rdatapaths)
     joined = distinct_resources.join(sets, "resource_id", "left")
     no_files = F.array(F.lit(None).cast("string"))
@@ -116,7 +112,7 @@ def resource_downloadlinks(resources: DataFrame, statuses: DataFrame, location_p
 
     Orphan files keep their own ``resource_id`` and get NULL resource columns.
     """
-    parent = decoded_resources(resources, statuses, location_prefixes, ["ah_id", "title", "description"])
+    parent = link_side(resources, statuses, location_prefixes)
     files = rdatapaths.select("id", "resource_id", "rdatapath", "rdataclass", "dispatchclass")
     joined = attach_parent(files, parent, "resource_id", "id", ["ah_id", "title", "description", "status", "location_prefix"])
     return joined.select(
@@ -153,11 +149,52 @@ def resource_full(downloadlinks: DataFrame, metadata: DataFrame) -> DataFrame:
     return joined.select(*FULL_COLUMNS)
 
 
+def link_side(resources: DataFrame, statuses: DataFrame, location_prefixes: DataFrame) -> DataFrame:
+    """Per resource row: what a download link takes from its resource (id, ah_id, title,
+    description, decoded status and prefix)."""
+    decoded = decoded_resources(resources, statuses, location_prefixes, ["ah_id", "title", "description"])
+    return decoded.where(F.col("id").isNotNull())
+
+
 def resource_full_from_tables(resources: DataFrame, statuses: DataFrame, location_prefixes: DataFrame, rdatapaths: DataFrame) -> DataFrame:
-    """``resource_full`` built straight from the four input tables."""
-    links = resource_downloadlinks(resources, statuses, location_prefixes, rdatapaths)
+    """``resource_full`` built straight from the four input tables with a single join on the files.
+
+    ``resource_full`` is ``resource_downloadlinks`` joined to ``resource_metadata`` on
+    ``resource_id``. Both sides of that product hang off the resource, so they are first joined
+    with each other at resource size (``link rows x metadata rows`` per id, exactly the fan-out
+    of the two-step join), and the files meet the result in one sort-merge join. A resource that
+    owns a large share of the files is then a skewed partition of a single join, which adaptive
+    execution splits; two chained joins on the same key would leave it to one task.
+    """
     meta = resource_metadata(resources, statuses, location_prefixes, rdatapaths)
-    return resource_full(links, meta)
+    return resource_full_over(meta, resources, statuses, location_prefixes, rdatapaths)
+
+
+def resource_full_over(metadata: DataFrame, resources: DataFrame, statuses: DataFrame, location_prefixes: DataFrame, rdatapaths: DataFrame) -> DataFrame:
+    """``resource_full`` from an already computed ``resource_metadata`` and the input tables."""
+    links = link_side(resources, statuses, location_prefixes).select(
+        F.col("id").alias("__rid"), F.col("location_prefix").alias("__link_prefix")
+    )
+    per_resource = links.join(metadata, links["__rid"] == metadata["resource_id"], "left").drop("resource_id")
+    # The resource side is already hashed on the plain id; the encoded key gives it a shuffle
+    # stage of its own, so adaptive execution can split a resource owning many files.
+    per_resource = per_resource.withColumn("__rkey", encoded_key(F.col("__rid")))
+    files = rdatapaths.select(
+        F.col("id").alias("rdatapath_id"), "resource_id", "rdatapath", F.col("rdataclass").alias("file_rdataclass"), "dispatchclass"
+    )
+    joined = files.join(per_resource, encoded_key(files["resource_id"]) == per_resource["__rkey"], "left")
+    return joined.select(
+        "rdatapath_id",
+        "resource_id",
+        *RESOURCE_ATTRIBUTES,
+        "status",
+        "location_prefix",
+        "rdataclass",
+        "rdatapath",
+        full_path("__link_prefix", "rdatapath").alias("full_path"),
+        "file_rdataclass",
+        "dispatchclass",
+    )
 
 
 # SQL composing resource_full over the registered views resource_metadata and resource_downloadlinks.

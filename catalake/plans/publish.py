@@ -27,9 +27,8 @@ class GateFailed(CheckFailed):
 
 def build_curated(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(resource_metadata, resource_downloadlinks, resource_full)`` from the four input tables."""
-    meta = C.resource_metadata(tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
-    links = C.resource_downloadlinks(tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
-    return meta, links, C.resource_full(links, meta)
+    args = (tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
+    return C.resource_metadata(*args), C.resource_downloadlinks(*args), C.resource_full_from_tables(*args)
 
 
 def read_inputs(spark: SparkSession, root: str, names: Sequence[str] = C.CURATED_INPUTS) -> dict[str, DataFrame]:
@@ -48,25 +47,27 @@ def _gate(report: DataFrame, number: int, what: str, left: str, right: str) -> i
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     """Build, gate and write the curated datasets from in-memory tables; returns ``(dataset, rows)``.
 
-    ``resource_metadata`` and ``resource_downloadlinks`` are persisted so that the gates, the
-    ``resource_full`` join and the writes share one computation; a lost executor only costs a
-    recomputation from the inputs. Gates run in order and stop at the first failure, before any
+    Each dataset is computed once and persisted, so the gates, the ``resource_full`` join and
+    the writes share that computation; a lost executor only costs a recomputation from the
+    inputs. Gates run in order and stop at the first failure, before any
     write. Writes replace older datasets of the same names and are verified afterwards.
     """
-    meta, links, _ = build_curated(tables)
-    meta = meta.persist(StorageLevel.MEMORY_AND_DISK)
-    links = links.persist(StorageLevel.MEMORY_AND_DISK)
+    args = (tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
+    meta = C.resource_metadata(*args).persist(StorageLevel.MEMORY_AND_DISK)
+    links = C.resource_downloadlinks(*args).persist(StorageLevel.MEMORY_AND_DISK)
+    full = None
     try:
         n_meta = _gate(C.gate_metadata_grain(meta), 1, "resource_metadata must hold one row per resource_id", "total_rows", "distinct_keys")
         n_links = _gate(C.gate_downloadlinks_grain(links), 2, "resource_downloadlinks must hold one row per rdatapath_id", "total_rows", "distinct_keys")
-        full = C.resource_full(links, meta)
+        full = C.resource_full_over(meta, *args).persist(StorageLevel.MEMORY_AND_DISK)
         n_full = _gate(C.gate_full_rowcount(full, links), 3, "resource_full must have as many rows as resource_downloadlinks", "left_rows", "right_rows")
         write_table(full, out, "resource_full")
         write_table(links, out, "resource_downloadlinks")
         write_table(meta, out, "resource_metadata")
     finally:
-        meta.unpersist()
-        links.unpersist()
+        for df in (meta, links, full):
+            if df is not None:
+                df.unpersist()
     require(check_outputs(spark, out, CURATED_DATASETS), f"curated outputs under {out}")
     counts = [("resource_full", n_full), ("resource_downloadlinks", n_links), ("resource_metadata", n_meta)]
     return spark.createDataFrame(counts, "dataset string, rows bigint")
