@@ -36,6 +36,15 @@ def _columns(columns: Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]
     return [(c, c) for c in columns]
 
 
+def _rows_at_most(df: DataFrame, limit: int) -> bool:
+    """Whether ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` of them, once per DataFrame."""
+    known = getattr(df, "_catalake_row_bound", None)
+    if known is None or known[0] != limit:
+        known = (limit, df.limit(limit + 1).count() <= limit)
+        df._catalake_row_bound = known
+    return known[1]
+
+
 def lookup(
     df: DataFrame,
     dim: DataFrame,
@@ -53,7 +62,7 @@ def lookup(
     """
     picked = _columns(columns)
     right = dim.select(F.col(key).alias("__lookup_key"), *[F.col(s).alias(o) for s, o in picked])
-    if broadcast_max_rows is not None and dim.limit(broadcast_max_rows + 1).count() <= broadcast_max_rows:
+    if broadcast_max_rows is not None and _rows_at_most(dim, broadcast_max_rows):
         right = F.broadcast(right)
     joined = df.join(right, df[fk] == right["__lookup_key"], "left")
     return joined.drop("__lookup_key")

@@ -45,22 +45,27 @@ def _curated(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, Data
     return build_curated(read_inputs(spark, root))
 
 
+def _args(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    t = read_inputs(spark, root)
+    return t["resources"], t["statuses"], t["location_prefixes"], t["rdatapaths"]
+
+
 # Curated datasets
 
 
 def resource_metadata(spark: SparkSession, root: str) -> DataFrame:
     """One row per resource with decoded status, prefix and its files' class set."""
-    return _curated(spark, root)[0]
+    return C.resource_metadata(*_args(spark, root))
 
 
 def resource_downloadlinks(spark: SparkSession, root: str) -> DataFrame:
     """One row per file with its resource's title, description, status and download link."""
-    return _curated(spark, root)[1]
+    return C.resource_downloadlinks(*_args(spark, root))
 
 
 def resource_full(spark: SparkSession, root: str) -> DataFrame:
     """One row per file with every resource attribute, the class set and the file's own class."""
-    return _curated(spark, root)[2]
+    return C.resource_full_from_tables(*_args(spark, root))
 
 
 def resource_full_from_views(spark: SparkSession, root: str) -> DataFrame:
@@ -144,7 +149,7 @@ def files_without_path(spark: SparkSession, root: str) -> DataFrame:
 
 def links_of_status(spark: SparkSession, root: str, status: str = "Removed") -> DataFrame:
     """Download links of every file whose resource's decoded status equals ``status`` exactly."""
-    return _curated(spark, root)[1].where(F.col("status") == F.lit(status))
+    return C.resource_downloadlinks(*_args(spark, root)).where(F.col("status") == F.lit(status))
 
 
 # Referential audits
@@ -223,7 +228,8 @@ def key_uniqueness_check(spark: SparkSession, root: str) -> DataFrame:
 
 def row_count_match(spark: SparkSession, root: str) -> DataFrame:
     """Whether rdatapaths and resource_full have the same number of rows."""
-    return Q.check_row_counts(read_table(spark, root, "rdatapaths"), _curated(spark, root)[2])
+    args = _args(spark, root)
+    return Q.check_row_counts(args[3], C.resource_full_from_tables(*args))
 
 
 def nonzero_result_check(spark: SparkSession, root: str) -> DataFrame:
@@ -248,7 +254,7 @@ def table_equality_check(spark: SparkSession, root: str) -> DataFrame:
 
 def curated_null_profile(spark: SparkSession, root: str) -> DataFrame:
     """NULLs per resource_full column, with arrays holding a NULL element counted apart."""
-    return A.null_profile(_curated(spark, root)[2])
+    return A.null_profile(C.resource_full_from_tables(*_args(spark, root)))
 
 
 def downloadlinks_full_consistency(spark: SparkSession, root: str) -> DataFrame:
@@ -265,12 +271,12 @@ def metadata_full_consistency(spark: SparkSession, root: str) -> DataFrame:
 
 def metadata_grain_gate(spark: SparkSession, root: str) -> DataFrame:
     """Gate 1 on the given tables."""
-    return C.gate_metadata_grain(_curated(spark, root)[0])
+    return C.gate_metadata_grain(C.resource_metadata(*_args(spark, root)))
 
 
 def downloadlinks_grain_gate(spark: SparkSession, root: str) -> DataFrame:
     """Gate 2 on the given tables."""
-    return C.gate_downloadlinks_grain(_curated(spark, root)[1])
+    return C.gate_downloadlinks_grain(C.resource_downloadlinks(*_args(spark, root)))
 
 
 def full_rowcount_gate(spark: SparkSession, root: str) -> DataFrame:
@@ -364,7 +370,7 @@ def file_link_stream(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _links_schema(spark: SparkSession, root: str):
-    return _curated(spark, root)[1].schema
+    return C.resource_downloadlinks(*_args(spark, root)).schema
 
 
 def class_set_stream(spark: SparkSession, root: str) -> DataFrame:

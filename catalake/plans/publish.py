@@ -28,7 +28,8 @@ class GateFailed(CheckFailed):
 def build_curated(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """``(resource_metadata, resource_downloadlinks, resource_full)`` from the four input tables."""
     args = (tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
-    return C.resource_metadata(*args), C.resource_downloadlinks(*args), C.resource_full_from_tables(*args)
+    meta = C.resource_metadata(*args)
+    return meta, C.resource_downloadlinks(*args), C.resource_full_over(meta, *args)
 
 
 def read_inputs(spark: SparkSession, root: str, names: Sequence[str] = C.CURATED_INPUTS) -> dict[str, DataFrame]:
