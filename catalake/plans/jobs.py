@@ -17,6 +17,7 @@ from catalake.operators import aggregates as G
 from catalake.operators.joins import attach_parent, attach_summary, expand_children, lookup
 from catalake.plans import audits as A
 from catalake.plans import curated as C
+from catalake.plans import profiles as P
 from catalake.plans.publish import CURATED_DATASETS, build_curated, publish_catalog, read_inputs
 from catalake.sources.snapshots import check_outputs
 from catalake.sources.tables import read_table, register_views, shared_scratch_root, write_table
@@ -249,6 +250,21 @@ def table_equality_check(spark: SparkSession, root: str) -> DataFrame:
     return Q.check_equal(tags, tags.distinct())
 
 
+def resource_release_versions(spark: SparkSession, root: str) -> DataFrame:
+    """Per resource: its distinct release versions as text (sorted, NULL kept) and release rows."""
+    return P.resource_release_versions(read_table(spark, root, "resources"), read_table(spark, root, "release_versions"))
+
+
+def source_type_profile(spark: SparkSession, root: str) -> DataFrame:
+    """input_sources counted by source type as stored and after trimming and lower-casing."""
+    return P.source_type_profile(read_table(spark, root, "input_sources"))
+
+
+def tag_frequency_report(spark: SparkSession, root: str) -> DataFrame:
+    """Per tag as stored: rows with exact copies counted once, stored rows and resources."""
+    return P.tag_frequencies(read_table(spark, root, "tags"))
+
+
 # Curated audits and gates
 
 
