@@ -10,7 +10,7 @@ from __future__ import annotations
 from collections.abc import Mapping, Sequence
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.operators.checks import CheckFailed, require
@@ -38,8 +38,7 @@ def read_inputs(spark: SparkSession, root: str, names: Sequence[str] = C.CURATED
     return {n: read_table(spark, root, n) for n in names}
 
 
-def _gate(report: DataFrame, number: int, what: str, left: str, right: str) -> int:
-    row = report.first()
+def _gate(row: Row, number: int, what: str, left: str, right: str) -> int:
     if not row["passed"]:
         raise GateFailed(f"gate {number} failed: {what} ({left}={row[left]}, {right}={row[right]}); nothing was written")
     return int(row[left])
@@ -50,7 +49,7 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out: st
 
     Each dataset is computed once and persisted, so the gates, the ``resource_full`` join and
     the writes share that computation; a lost executor only costs a recomputation from the
-    inputs. Gates run in order and stop at the first failure, before any
+    inputs. Gates are checked in order and stop at the first failure, before any
     write. Writes replace older datasets of the same names and are verified afterwards.
     """
     args = (tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
@@ -58,10 +57,17 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out: st
     links = C.resource_downloadlinks(*args).persist(StorageLevel.MEMORY_AND_DISK)
     full = None
     try:
-        n_meta = _gate(C.gate_metadata_grain(meta), 1, "resource_metadata must hold one row per resource_id", "total_rows", "distinct_keys")
-        n_links = _gate(C.gate_downloadlinks_grain(links), 2, "resource_downloadlinks must hold one row per rdatapath_id", "total_rows", "distinct_keys")
+        # Both grain gates are measured in one job, which fills both caches side by side.
+        grains = (
+            C.gate_metadata_grain(meta).select(F.lit(1).alias("gate"), "*")
+            .unionByName(C.gate_downloadlinks_grain(links).select(F.lit(2).alias("gate"), "*"))
+            .collect()
+        )
+        by_gate = {r["gate"]: r for r in grains}
+        n_meta = _gate(by_gate[1], 1, "resource_metadata must hold one row per resource_id", "total_rows", "distinct_keys")
+        n_links = _gate(by_gate[2], 2, "resource_downloadlinks must hold one row per rdatapath_id", "total_rows", "distinct_keys")
         full = C.resource_full_over(meta, *args).persist(StorageLevel.MEMORY_AND_DISK)
-        n_full = _gate(C.gate_full_rowcount(full, links), 3, "resource_full must have as many rows as resource_downloadlinks", "left_rows", "right_rows")
+        n_full = _gate(C.gate_full_rowcount(full, links).first(), 3, "resource_full must have as many rows as resource_downloadlinks", "left_rows", "right_rows")
         write_table(full, out, "resource_full")
         write_table(links, out, "resource_downloadlinks")
         write_table(meta, out, "resource_metadata")
