@@ -92,3 +92,32 @@ def test_tag_frequencies_count_exact_copies_once(spark):
     }
     assert got == expected
     assert got["Cell"] == (2, 3, 1) and got[None] == (2, 3, 1) and got["Hot"] == (30, 30, 3)
+
+
+def _feeds_of_exchanges(df, capsys):
+    df.explain(mode="simple")
+    plan = [line.strip(" :+-") for line in capsys.readouterr().out.splitlines()]
+    return [plan[i + 1] for i, line in enumerate(plan[:-1]) if line.startswith("Exchange hashpartitioning")]
+
+
+def test_hot_tag_is_reduced_before_every_shuffle(spark, capsys):
+    # A third of all rows carry one tag on one resource; every 97th row is stored twice.
+    def row(i):
+        return (i, "Hot", 1) if i % 3 == 0 else (i, f"t{i % 50}", i % 700)
+
+    rows = [row(i) for i in range(30_000)]
+    rows += [row(i) for i in range(0, 30_000, 97)]
+    df = spark.createDataFrame(rows, "id bigint, tag string, resource_id bigint").repartition(8)
+    result = P.tag_frequencies(df)
+
+    distinct = set(rows)
+    stored = Counter(t for _, t, _ in rows)
+    expected = {
+        t: (sum(1 for r in distinct if r[1] == t), stored[t], len({r[2] for r in distinct if r[1] == t}))
+        for t in stored
+    }
+    assert {r.tag: (r.rows, r.stored_rows, r.resources) for r in result.collect()} == expected
+    assert expected["Hot"] == (10_000, 10_000 + len(range(0, 30_000, 291)), 1)
+
+    feeds = _feeds_of_exchanges(result, capsys)
+    assert feeds and all("HashAggregate" in f for f in feeds), feeds
