@@ -121,3 +121,36 @@ def test_hot_tag_is_reduced_before_every_shuffle(spark, capsys):
 
     feeds = _feeds_of_exchanges(result, capsys)
     assert feeds and all("HashAggregate" in f for f in feeds), feeds
+
+
+def test_hot_resource_release_sets_are_reduced_before_every_shuffle(spark, capsys):
+    # Resource 1 is named by a third of the release rows; versions cycle through 20 texts.
+    releases = [(i, f"3.{i % 20}", 1 if i % 3 == 0 else i % 900) for i in range(30_000)]
+    resources = spark.createDataFrame([(i,) for i in range(1, 1000)], "id bigint")
+    rel = spark.createDataFrame(releases, "id bigint, release_version string, resource_id bigint").repartition(8)
+    result = P.resource_release_versions(resources, rel)
+
+    by_resource = defaultdict(list)
+    for _, v, rid in releases:
+        by_resource[rid].append(v)
+    expected = {rid: (sorted(set(by_resource[rid])), len(by_resource[rid])) for rid in range(1, 1000)}
+    assert {r.resource_id: (r.release_versions, r.n_release_rows) for r in result.collect()} == expected
+    assert expected[1][1] == sum(1 for i in range(30_000) if i % 3 == 0 or i % 900 == 1) and expected[950] == ([], 0)
+
+    feeds = _feeds_of_exchanges(result, capsys)
+    assert feeds and all("HashAggregate" in f for f in feeds), feeds
+
+
+def test_hot_source_type_is_reduced_before_every_shuffle(spark, capsys):
+    # One stored type on a third of the sources, the rest spread over case and blank variants.
+    variants = ["bed", "BED", "bed ", " Bed", "gtf", "GTF", None]
+    sources = [(i, "FASTA" if i % 3 == 0 else variants[i % 7], i % 500) for i in range(30_000)]
+    df = spark.createDataFrame(sources, "id bigint, sourcetype string, resource_id bigint").repartition(8)
+    result = P.source_type_profile(df)
+
+    got = {r.sourcetype: (r.normalized_sourcetype, r.rows, r.resources, r.normalized_rows, r.variants) for r in result.collect()}
+    assert got == brute_source_profile(sources)
+    assert got["FASTA"][1] == 10_000
+
+    feeds = _feeds_of_exchanges(result, capsys)
+    assert feeds and all("HashAggregate" in f for f in feeds), feeds
