@@ -260,6 +260,11 @@ def source_type_profile(spark: SparkSession, root: str) -> DataFrame:
     return P.source_type_profile(read_table(spark, root, "input_sources"))
 
 
+def resource_source_summary(spark: SparkSession, root: str) -> DataFrame:
+    """Per resource: its input sources' count, total known size, latest change and types."""
+    return P.resource_source_summary(read_table(spark, root, "resources"), read_table(spark, root, "input_sources"))
+
+
 def tag_frequency_report(spark: SparkSession, root: str) -> DataFrame:
     """Per tag as stored: rows with exact copies counted once, stored rows and resources."""
     return P.tag_frequencies(read_table(spark, root, "tags"))

@@ -75,3 +75,32 @@ def tag_frequencies(tags: DataFrame, column: str = "tag") -> DataFrame:
         F.sum("__copies").cast("bigint").alias("stored_rows"),
         F.count_distinct(F.col("resource_id")).cast("bigint").alias("resources"),
     )
+
+
+def resource_source_summary(resources: DataFrame, sources: DataFrame) -> DataFrame:
+    """One row per distinct resource id: what it was built from.
+
+    ``n_sources`` counts the input_sources rows naming it, ``total_sourcesize`` sums their known
+    sizes (NULL when none is known), ``latest_source_modified`` is the latest known modification
+    time, and ``sourcetypes`` lists the distinct types as stored, ascending with NULL kept and last.
+    A resource without sources gets 0, NULL, NULL and an empty list. Sources are aggregated per
+    resource before they meet the resources, so the join is one-to-one.
+    """
+    per_resource = (
+        sources.where(F.col("resource_id").isNotNull())
+        .groupBy("resource_id")
+        .agg(
+            F.count(F.lit(1)).alias("n_sources"),
+            F.sum("sourcesize").alias("total_sourcesize"),
+            F.max("sourcelastmodifieddate").alias("latest_source_modified"),
+            distinct_sorted_values("sourcetype").alias("sourcetypes"),
+        )
+    )
+    ids = resources.select(F.col("id").alias("resource_id")).distinct()
+    return ids.join(per_resource, "resource_id", "left").select(
+        "resource_id",
+        F.coalesce(F.col("n_sources"), F.lit(0)).cast("bigint").alias("n_sources"),
+        F.col("total_sourcesize").cast("bigint").alias("total_sourcesize"),
+        "latest_source_modified",
+        F.coalesce(F.col("sourcetypes"), F.array().cast("array<string>")).alias("sourcetypes"),
+    )

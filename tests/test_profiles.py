@@ -154,3 +154,27 @@ def test_hot_source_type_is_reduced_before_every_shuffle(spark, capsys):
 
     feeds = _feeds_of_exchanges(result, capsys)
     assert feeds and all("HashAggregate" in f for f in feeds), feeds
+
+
+def test_source_summary_keeps_unknown_sizes_and_times_apart(spark):
+    import datetime as dt
+
+    t1, t2 = dt.datetime(2020, 1, 2, 3, 4, 5), dt.datetime(2024, 6, 7, 8, 9, 10)
+    resources = spark.createDataFrame([(1,), (2,), (3,), (3,)], "id bigint")
+    sources = spark.createDataFrame(
+        [
+            (10, 100, t1, "FASTA", 1),
+            (11, None, t2, "fasta", 1),
+            (12, 50, None, None, 1),
+            (13, None, None, "BED", 2),
+            (14, 7, t1, "BED", None),
+            (15, 9, t2, "GTF", 99),
+        ],
+        "id bigint, sourcesize bigint, sourcelastmodifieddate timestamp_ntz, sourcetype string, resource_id bigint",
+    )
+    got = {r.resource_id: tuple(r)[1:] for r in P.resource_source_summary(resources, sources).collect()}
+    assert got == {
+        1: (3, 150, t2, ["FASTA", "fasta", None]),
+        2: (1, None, None, ["BED"]),
+        3: (0, None, None, []),
+    }
