@@ -11,18 +11,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from catalake.sources.tables import shared_scratch_root
+from catalake.llm.scratch import Scratch
 
 
 def _with_smallest(links: DataFrame) -> DataFrame:
     """Links (node, other) with ``least``, the node's smallest neighbour or itself.
 
-    The node is negated for the join: its smallest neighbours then get a shuffle of their own, which
+    The node is inverted for the join: its smallest neighbours then get a shuffle of their own, which
     lets Spark split a node that has a large share of all links.
     """
     least = links.groupBy("node").agg(F.min("other").alias("least"))
-    least = least.select((-F.col("node")).alias("key"), F.least("node", "least").alias("least"))
-    return links.join(least, -links.node == least.key).select("node", "other", "least")
+    least = least.select(F.bitwise_not("node").alias("key"), F.least("node", "least").alias("least"))
+    return links.join(least, F.bitwise_not(links.node) == least.key).select("node", "other", "least")
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -31,11 +31,11 @@ def components(links: DataFrame) -> DataFrame:
     The component is its smallest node. Direction, repeats and links to oneself don't matter; nodes
     without any link to another are not returned.
     """
-    spark, scratch = links.sparkSession, shared_scratch_root(links.sparkSession, "components")
-    links.where("a <> b").select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b")).distinct().write.parquet(f"{scratch}/0")
+    scratch = Scratch(links.sparkSession, "components")
+    links = links.where("a <> b").select(F.greatest("a", "b").cast("long").alias("a"), F.least("a", "b").cast("long").alias("b"))
+    links = scratch.stored(links.distinct(), "0")
     before, turn = None, 0
     while True:
-        links = spark.read.schema("a BIGINT, b BIGINT").parquet(f"{scratch}/{turn}")
         state = links.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
         if state == before or not state[0]:
             return links.select(F.col("a").alias("node"), F.col("b").alias("component")).union(links.select("b", "b").distinct())
@@ -44,4 +44,4 @@ def components(links: DataFrame) -> DataFrame:
         larger = _with_smallest(both).where("other > node").select(F.col("other").alias("node"), F.col("least").alias("other")).distinct()
         smaller = _with_smallest(larger)
         smaller = smaller.select(F.explode(F.array("node", "other")).alias("a"), F.col("least").alias("b")).where("a <> b").distinct()
-        smaller.write.parquet(f"{scratch}/{turn}")
+        links = scratch.stored(smaller, f"{turn}")

@@ -13,7 +13,7 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalake.sources.tables import shared_scratch_root
+from catalake.llm.scratch import Scratch
 
 BUCKETS = 64
 
@@ -66,18 +66,18 @@ def mark_copies(docs: DataFrame, index: DigestIndex, id_col: str = "doc_id", tex
     (id of the row that stays, from whichever batch), ``group_size`` (equal texts in this batch),
     ``kept`` and ``text_sha256`` (hex). An empty batch gives no rows.
     """
-    scratch = shared_scratch_root(docs.sparkSession, "digests")
-    batch = scratch.rsplit("/", 1)[-1]
-    docs.select(
+    scratch = Scratch(docs.sparkSession, "digests")
+    batch = scratch.root.rsplit("/", 1)[-1]
+    rows = docs.select(
         F.col(f"`{id_col}`").cast("long").alias("id"),
         F.unhex(F.sha2(normalized(F.col(f"`{text_col}`")), 256)).alias("digest"),
         F.monotonically_increasing_id().alias("row"),
-    ).write.parquet(f"{scratch}/rows")
-    rows = docs.sparkSession.read.schema("id BIGINT, digest BINARY, row BIGINT").parquet(f"{scratch}/rows")
+    )
+    rows = scratch.stored(rows, "rows")
 
     groups = rows.groupBy("digest").agg(F.max(F.struct("id", "row")).alias("keep"), F.count("*").alias("group_size"))
-    groups.select("digest", "group_size", F.col("keep.id").alias("keep_id"), F.col("keep.row").alias("keep_row"), F.lit(batch).alias("batch")).write.parquet(f"{scratch}/groups")
-    groups = docs.sparkSession.read.schema("digest BINARY, group_size BIGINT, keep_id BIGINT, keep_row BIGINT, batch STRING").parquet(f"{scratch}/groups")
+    groups = groups.select("digest", "group_size", F.col("keep.id").alias("keep_id"), F.col("keep.row").alias("keep_row"), F.lit(batch).alias("batch"))
+    groups = scratch.stored(groups, "groups")
     index.append_new(groups)
 
     stays = groups.select("digest", "group_size").join(index.entries(), "digest")

@@ -21,8 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalake.llm.components import components
+from catalake.llm.scratch import Scratch
 from catalake.llm.words import mixed, run_hashes, slices, without_nulls, word_hashes
-from catalake.sources.tables import shared_scratch_root
 
 SHINGLE_WORDS = 5
 SIMILARITY_PERCENT = 75
@@ -162,27 +162,23 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     linked with nothing. Similar pairs meet in at least one of 32 buckets with a chance above
     99.999 % and pass the sketches with one above 99.99 %.
     """
-    spark, scratch = docs.sparkSession, shared_scratch_root(docs.sparkSession, "near-copies")
-
-    def stored(df: DataFrame, name: str) -> DataFrame:
-        df.write.parquet(f"{scratch}/{name}")
-        return spark.read.schema(df.schema).parquet(f"{scratch}/{name}")
+    stored = Scratch(docs.sparkSession, "near-copies").stored
 
     texts = docs.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{text_col}`").cast("string").alias("text"))
     signed = stored(texts.mapInArrow(_sign, "id BIGINT, n_shingles BIGINT, set_key BIGINT, bands ARRAY<BIGINT>, sketch ARRAY<BIGINT>"), "signatures")
     classes = signed.where("n_shingles > 0").groupBy("set_key").agg(F.min("id").alias("class_id"))
-    # The negated key gives the classes a shuffle of their own, so a class with many rows can be split.
-    classes = stored(classes.where("class_id is not null").select((-F.col("set_key")).alias("class_key"), "class_id"), "classes")
-    of_class = signed.join(classes, -signed.set_key == classes.class_key)
+    # The inverted key gives the classes a shuffle of their own, so a class with many rows can be split.
+    classes = stored(classes.where("class_id is not null").select(F.bitwise_not("set_key").alias("class_key"), "class_id"), "classes")
+    of_class = signed.join(classes, F.bitwise_not(signed.set_key) == classes.class_key)
     first = stored(of_class.where("id = class_id").select("id", "bands", "sketch").dropDuplicates(["id", "bands"]), "representatives")
 
     placed = first.select("id", F.explode("bands").alias("bucket"))
-    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select((-F.col("bucket")).alias("key"), "n")
-    members = stored(placed.join(sizes, -placed.bucket == sizes.key).select("id", "bucket", "n"), "members")
+    sizes = placed.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1").select(F.bitwise_not("bucket").alias("key"), "n")
+    members = stored(placed.join(sizes, F.bitwise_not(placed.bucket) == sizes.key).select("id", "bucket", "n"), "members")
     company = members.groupBy("id").agg(F.sum("n").alias("company"))
-    hubs = members.join(company, "id").groupBy("bucket").agg((-F.max(F.struct("company", (-F.col("id")).alias("id")))["id"]).alias("hub"))
-    hubs = hubs.select((-F.col("bucket")).alias("key"), "hub")
-    pairs = members.join(hubs, -members.bucket == hubs.key).where("id <> hub").select("id", "hub").distinct()
+    hubs = members.join(company, "id").groupBy("bucket").agg(F.bitwise_not(F.max(F.struct("company", F.bitwise_not("id").alias("id")))["id"]).alias("hub"))
+    hubs = hubs.select(F.bitwise_not("bucket").alias("key"), "hub")
+    pairs = members.join(hubs, F.bitwise_not(members.bucket) == hubs.key).where("id <> hub").select("id", "hub").distinct()
 
     some = members.select(F.col("id").alias("member")).distinct()
     sets = stored(texts.join(some, texts.id == some.member, "left_semi").mapInArrow(_sets, "id BIGINT, shingles ARRAY<BIGINT>"), "sets").dropDuplicates(["id"])
@@ -196,14 +192,21 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
 
     roots = components(links)
     known = members.where("n > 2").join(roots, members.id == roots.node, "left").select("id", "bucket", "n", F.coalesce("component", "id").alias("component"))
-    divided = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select((-F.col("bucket")).alias("key"))
-    open_members = known.join(divided, -known.bucket == divided.key, "left_semi")
+    divided = known.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high").select(F.bitwise_not("bucket").alias("key"))
+    open_members = known.join(divided, F.bitwise_not(known.bucket) == divided.key, "left_semi")
     blocks = F.ceil(F.col("n") / BLOCK_DOCS).cast("int")
     dealt = open_members.withColumn("blocks", blocks).withColumn("own", F.pmod(F.xxhash64("id"), "blocks").cast("int")).withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
     dealt = dealt.select("id", "bucket", "component", F.least("own", "other").alias("i"), F.greatest("own", "other").alias("j"), (F.col("own") > F.col("other")).cast("int").alias("side"), (F.col("own") == F.col("other")).alias("alone"))
     found = dealt.join(sketch, "id").join(sets, "id").groupBy("bucket", "i", "j").applyInArrow(_compare, "a BIGINT, b BIGINT")
 
     grouped = components(links.union(found))
-    result = signed.join(classes, -signed.set_key == classes.class_key, "left").join(grouped, F.col("class_id") == grouped.node, "left")
+    result = signed.join(classes, F.bitwise_not(signed.set_key) == classes.class_key, "left").join(grouped, F.col("class_id") == grouped.node, "left")
     component = F.when(F.col("id").isNotNull(), F.coalesce("component", "class_id", "id"))
     return result.select(F.col("id").alias(id_col), "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("id")).alias("kept"))
+
+
+def drop_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    """The documents that :func:`mark_near_copies` keeps, one of each group, with all their columns."""
+    marked = mark_near_copies(docs, id_col, text_col)
+    dropped = marked.where("not kept").select(F.col(f"`{id_col}`").alias("__dropped_id")).distinct()
+    return docs.join(dropped, F.col(f"`{id_col}`").cast("long") == F.col("__dropped_id"), "left_anti")

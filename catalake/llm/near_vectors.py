@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalake.llm.components import components
-from catalake.sources.tables import shared_scratch_root
+from catalake.llm.scratch import Scratch
 
 THRESHOLD = 0.9
 LEADING_SHARE = 4
@@ -66,7 +66,7 @@ def mark_near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col:
     or zero or that hold a null or non-finite number link with nothing, nor do vectors of different
     lengths with each other. Rows that share an id are separate vectors of one component.
     """
-    spark, scratch = vectors.sparkSession, shared_scratch_root(vectors.sparkSession, "near-vectors")
+    spark, scratch = vectors.sparkSession, Scratch(vectors.sparkSession, "near-vectors")
     rows = vectors.select(F.col(f"`{id_col}`").cast("long").alias("id"), F.col(f"`{vector_col}`").cast("array<double>").alias("vector"))
     finite = F.forall("vector", lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     usable = F.col("id").isNotNull() & finite & F.exists("vector", lambda x: x != 0)
@@ -74,15 +74,13 @@ def mark_near_vectors(vectors: DataFrame, threshold: float = THRESHOLD, id_col:
     # Equal vectors are compared once; the count of each tells how many links it stands for.
     classes = rows.where(usable).groupBy("vector").agg(F.min("id").alias("class_id"), F.count("*").alias("copies"))
     classes = classes.select(F.monotonically_increasing_id().alias("class"), "class_id", "copies", "vector", F.size("vector").alias("width"))
-    classes.write.parquet(f"{scratch}/classes")
-    classes = spark.read.schema(classes.schema).parquet(f"{scratch}/classes")
+    classes = scratch.stored(classes, "classes")
 
     results = [_links_of_width(classes.where(F.col("width") == r.width), r.width, r.n, threshold) for r in classes.groupBy("width").agg(F.count("*").alias("n")).collect()]
     found = results[0] if results else spark.createDataFrame([], "class BIGINT, class_id BIGINT, others BIGINT, label BIGINT")
     for more in results[1:]:
         found = found.union(more)
-    found.write.parquet(f"{scratch}/links")
-    found = spark.read.schema("class BIGINT, class_id BIGINT, others BIGINT, label BIGINT").parquet(f"{scratch}/links")
+    found = scratch.stored(found, "links")
 
     grouped = components(found.select(F.col("class_id").alias("a"), F.col("label").alias("b")))
     others = found.groupBy(F.col("class").alias("of_class")).agg(F.sum("others").alias("others"))

@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalake.sources.tables import shared_scratch_root
+from catalake.llm.scratch import Scratch
 
 CONTEXT_CHARS = 60
 """Words within this many characters of an entity count as its company."""
@@ -30,7 +30,8 @@ _PATTERNS = {
 # Most texts lack even these and are searched no further.
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
 _WORD = r"\p{L}{3,}+"
-_KINDS = [*_PATTERNS, "term"]
+ENTITY_KINDS = [*_PATTERNS]
+_KINDS = [*ENTITY_KINDS, "term"]
 _SPAN = "struct<start:int,rank:int,end:int>"
 
 
@@ -74,12 +75,10 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*map(of, _PATTERNS)))
 
 
-def _disclosing(contexts: DataFrame, texts: DataFrame, scratch: str) -> DataFrame:
+def _disclosing(contexts: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """(entity, term): the words that give an entity away."""
-    spark = contexts.sparkSession
     met = contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
-    met.write.parquet(f"{scratch}/met")
-    met = spark.read.schema(met.schema).parquet(f"{scratch}/met")
+    met = scratch.stored(met, "met")
     words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
     asked = met.select(F.col("term").alias("asked")).distinct()
     with_term = texts.select(F.explode(words).alias("term")).join(asked, F.col("term") == F.col("asked")).groupBy("asked").agg(F.count("*").alias("n_term"))
@@ -97,7 +96,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     them. Words within an entity's own span are not terms. Null counts as an empty text, which has no
     spans. Rows that repeat an id are judged one by one.
     """
-    spark, scratch = docs.sparkSession, shared_scratch_root(docs.sparkSession, "personal-data")
+    scratch = Scratch(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     near = lambda e: F.struct(
         e["rank"].alias("rank"),
@@ -106,8 +105,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         F.substring(F.col("text"), F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0)) + 1, e["end"] - F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0)) + CONTEXT_CHARS).alias("around"),
     )
     found = texts.withColumn("found", entities(F.col("text"))).select("id", F.monotonically_increasing_id().alias("row"), "found", F.transform("found", near).alias("near"))
-    found.write.parquet(f"{scratch}/found")
-    found = spark.read.schema(found.schema).parquet(f"{scratch}/found")
+    found = scratch.stored(found, "found")
 
     each = found.select("row", "found", F.explode("near").alias("near"))
     words = F.filter(matches(F.col("near.around"), _WORD), lambda w: (w["start"] > 0) & (w["end"] < F.char_length("near.around")))
