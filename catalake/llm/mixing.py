@@ -52,7 +52,7 @@ def source_rates(docs: DataFrame, weights: Mapping[str | None, float] | None = N
     else:
         if any(not 0 <= w < math.inf for w in weights.values()):
             raise ValueError("weights must be finite and not negative")
-        given = docs.sparkSession.createDataFrame(list(weights.items()), "named STRING, weight DOUBLE")
+        given = docs.sparkSession.createDataFrame([(name, float(w)) for name, w in weights.items()], "named STRING, weight DOUBLE")
         weighted = sizes.join(given, sizes.of_source.eqNullSafe(given.named), "left").select("of_source", "chars", F.coalesce("weight", F.lit(0.0)).alias("weight"))
     total = weighted.agg(F.sum("weight").alias("all_weight"), F.sum("chars").alias("all_chars"))
     share = F.when(F.col("all_weight") > 0, F.col("weight") / F.col("all_weight")).otherwise(0.0)

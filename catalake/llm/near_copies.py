@@ -184,8 +184,11 @@ def mark_near_copies(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     sets = stored(texts.join(some, texts.id == some.member, "left_semi").mapInArrow(_sets, "id BIGINT, shingles ARRAY<BIGINT>"), "sets").dropDuplicates(["id"])
     sketch = first.select("id", "sketch").dropDuplicates(["id"])
     differing = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("hub_sketch")[i])) for i in range(SKETCH_BITS // 64)), F.lit(0))
-    likely = pairs.join(sketch, "id").join(sketch.select(F.col("id").alias("hub"), F.col("sketch").alias("hub_sketch")), "hub").where(differing <= most_differing_bits()).select("id", "hub")
-    both = likely.join(sets, "id").join(sets.select(F.col("id").alias("hub"), F.col("shingles").alias("hub_shingles")), "hub")
+    of_hub = lambda side: F.bitwise_not(side.hub) == F.col("hub_key")
+    likely = pairs.join(sketch, "id")
+    likely = likely.join(sketch.select(F.bitwise_not("id").alias("hub_key"), F.col("sketch").alias("hub_sketch")), of_hub(likely)).where(differing <= most_differing_bits()).select("id", "hub")
+    both = likely.join(sets, "id")
+    both = both.join(sets.select(F.bitwise_not("id").alias("hub_key"), F.col("shingles").alias("hub_shingles")), of_hub(both))
     common = F.size(F.array_intersect("shingles", "hub_shingles"))
     alike = 100 * common >= SIMILARITY_PERCENT * (F.size("shingles") + F.size("hub_shingles") - common)
     links = stored(both.where(alike).select(F.col("id").alias("a"), F.col("hub").alias("b")), "hub_links")
