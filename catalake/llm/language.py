@@ -167,19 +167,19 @@ def identify(docs: DataFrame, parser: CrossParser, text_col: str = "text", lang_
     Texts that are null or hold no letter get ``und`` and 0, as does every text if no language was
     learned. Columns of the two names are replaced. Only the text is looked at.
     """
-    kept = docs.drop(lang_col, score_col)
-    schema = kept.select("*", F.lit("").alias(lang_col), F.lit(0.0).alias(score_col)).schema
     shared = docs.sparkSession.sparkContext.broadcast(parser)
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_col))
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                languages, scores = shared.value.predict([t or "" for t in texts.slice(at, ROWS_AT_ONCE).to_pylist()])
-                part = batch.slice(at, ROWS_AT_ONCE)
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(languages, pa.string()), pa.array(scores, pa.float64())], names=[*part.schema.names, lang_col, score_col])
+    def predict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for texts in batches:
+            found = [shared.value.predict([t or "" for t in texts.slice(at, ROWS_AT_ONCE).to_pylist()]) for at in range(0, len(texts), ROWS_AT_ONCE)]
+            languages, scores = [lang for langs, _ in found for lang in langs], np.concatenate([np.zeros(0), *(s for _, s in found)])
+            yield pa.StructArray.from_arrays([pa.array(languages, pa.string()), pa.array(scores)], names=["lang", "score"])
 
-    return kept.mapInArrow(run, schema)
+    # Declared non-deterministic so that Spark never evaluates it twice, once for a filter on the result.
+    predicted = F.arrow_udf(predict, "lang STRING, score DOUBLE").asNondeterministic()
+    kept = docs.drop(lang_col, score_col)
+    found = kept.withColumn("__found", predicted(F.col(f"`{text_col}`").cast("string")))
+    return found.select(*[F.col(f"`{c}`") for c in kept.columns], F.col("__found.lang").alias(lang_col), F.col("__found.score").alias(score_col))
 
 
 def held_out(id_col: str = "doc_id") -> Column:

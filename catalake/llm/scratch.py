@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from catalake.sources.tables import shared_scratch_root
 
-_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Shuffle files go once a table is written, and Python gets long texts in batches of a few megabytes.
+_SETTINGS = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true", "spark.sql.execution.arrow.maxBytesPerBatch": "8m"}
 
 
 class Scratch:
@@ -21,10 +22,12 @@ class Scratch:
 
     def stored(self, df: DataFrame, name: str) -> DataFrame:
         """Write ``df`` as the table ``name`` and return it as read from there."""
-        before = self.spark.conf.get(_CLEANUP)
-        self.spark.conf.set(_CLEANUP, "true")
+        before = {key: self.spark.conf.get(key) for key in _SETTINGS}
+        for key, value in _SETTINGS.items():
+            self.spark.conf.set(key, value)
         try:
             df.write.parquet(f"{self.root}/{name}")
         finally:
-            self.spark.conf.set(_CLEANUP, before)
+            for key, value in before.items():
+                self.spark.conf.set(key, value)
         return self.spark.read.schema(df.schema).parquet(f"{self.root}/{name}")
