@@ -12,24 +12,24 @@ from __future__ import annotations
 import functools
 import json
 import os
-import re
 import zlib
 from collections.abc import Callable, Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from catalake.llm.words import slices, without_nulls
+
 CACHED_WORDS = 500_000
-ROWS_AT_ONCE = 500
+BYTES_AT_ONCE = 4 << 20
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1_000
 
-_SPACES = re.compile("[\t-\r ]+")
-_SPACES_BUT_BLANK = re.compile("[\t-\r]")
 
 
 class _Recent:
@@ -55,7 +55,7 @@ class _Recent:
 
 
 class WordCachingEncoder:
-    """Encodes texts with a tokenizer whose split pattern drops white space.
+    """Encodes texts with a tokenizer whose split pattern drops white space and keeps letters together.
 
     Such a tokenizer encodes every match of the pattern alone. So matches, and the words between
     white space that hold them, are encoded once and remembered; memory stays bounded, as both
@@ -70,18 +70,28 @@ class WordCachingEncoder:
             self.pattern = regex.compile(json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
-        self.words, self.pieces = _Recent(cached_words), _Recent(cached_words)
-        self.end = b"" if end_id is None else np.array([end_id], "<u4").tobytes()
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """For each text its ids as little-endian 32-bit integers, with the end id behind them."""
-        split = [_SPACES.split(t) if _SPACES_BUT_BLANK.search(t) else t.split(" ") for t in texts]
-        self.words.learn({w for words in split for w in words}, self._encode_words)
-        return [b"".join([*map(self.words.new.__getitem__, words), self.end]) for words in split]
+        self.words, self.pieces = _Recent(cached_words), _Recent(cached_words // 2)
+        self.end = [] if end_id is None else [end_id]
+
+    def encode(self, texts: pa.Array) -> pa.ListArray:
+        """The ids of each text, with the end id behind them. Each distinct word is looked up once."""
+        split = pc.ascii_split_whitespace(texts)
+        ends = np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))
+        found = split.flatten().dictionary_encode()
+        words = found.dictionary.to_pylist()
+        self.words.learn(set(words), self._encode_words)
+        known = [*map(self.words.new.__getitem__, words), np.array(self.end, "<u4").tobytes()]
+        sizes = np.array([len(ids) // 4 for ids in known], np.int64)
+        firsts, all_ids = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(known), "<i4")
+        order = np.insert(found.indices.to_numpy(zero_copy_only=False).astype(np.int64), ends, len(words))  # the end follows each text's last word
+        lengths = sizes[order]
+        borders = np.concatenate([[0], np.cumsum(lengths)])
+        places = np.repeat(firsts[order] - borders[:-1], lengths) + np.arange(borders[-1])
+        return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], borders[ends + np.arange(1, len(ends) + 1)]]).astype(np.int32)), pa.array(all_ids[places]))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         normalize = self.tokenizer.normalizer.normalize_str
-        split = [self.pattern.findall(w.lower() if w.isascii() else normalize(w)) for w in words]
+        split = [([w.lower()] if w.isalpha() else self.pattern.findall(w.lower())) if w.isascii() else self.pattern.findall(normalize(w)) for w in words]
         self.pieces.learn({p for pieces in split for p in pieces}, self._encode_pieces)
         return [b"".join(map(self.pieces.new.__getitem__, pieces)) for pieces in split]
 
@@ -113,17 +123,16 @@ def write_tokens(docs: DataFrame, tokenizer_path: str, path: str, end_id: int |
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder, part, start = _encoder(file, end_id), TaskContext.get().partitionId(), 0
         for batch in batches:
-            for at in range(0, batch.num_rows, ROWS_AT_ONCE):
-                rows = batch.slice(at, ROWS_AT_ONCE)
-                ids = encoder.encode([t or "" for t in rows.column(1).to_pylist()])
-                sizes = np.array([len(x) // 4 for x in ids], np.int64)
-                ends = np.cumsum(sizes)
-                lists = pa.ListArray.from_arrays(pa.array(np.concatenate([[0], ends]).astype(np.int32)), pa.array(np.frombuffer(b"".join(ids), "<i4")))
+            texts = without_nulls(batch.column(1))
+            for at, to in slices(texts, BYTES_AT_ONCE):
+                ids = encoder.encode(texts.slice(at, to - at))
+                sizes = ids.value_lengths().to_numpy(zero_copy_only=False).astype(np.int64)
+                ends = start + np.cumsum(sizes)
                 yield pa.RecordBatch.from_arrays(
-                    [rows.column(0), pa.array(np.full(len(sizes), part, np.int32)), pa.array(start + ends - sizes), pa.array(sizes), lists],
+                    [batch.column(0).slice(at, to - at), pa.array(np.full(len(ids), part, np.int32)), pa.array(ends - sizes), pa.array(sizes), ids],
                     names=["doc_id", "part", "part_start", "n_tokens", "ids"],
                 )
-                start += int(ends[-1])
+                start = int(ends[-1])
 
     rows = docs.select(F.col(f"`{id_col}`").cast("long").alias("doc_id"), F.col(f"`{text_col}`").alias("text"))
     (
@@ -144,14 +153,15 @@ def read_tokens(spark: SparkSession, path: str, only: Column | None = None) -> D
 
     ``only`` is a condition on ``doc_id``; Spark hands it to the ORC reader, which then reads only
     the row groups whose statistics and Bloom filters allow a match. Totals are taken from the
-    small columns of each part, so the ids are read once and never shuffled.
+    small columns of each part. There is one per part, few enough to broadcast at any size, so the
+    ids are read once and never shuffled.
     """
     tokens = spark.read.schema("doc_id BIGINT, part INT, part_start BIGINT, n_tokens BIGINT, ids ARRAY<INT>").orc(path)
     totals = tokens.groupBy(F.col("part").alias("of_part")).agg(F.sum("n_tokens").alias("total"))
     before = F.sum("total").over(Window.orderBy("of_part").rowsBetween(Window.unboundedPreceding, -1))
     bases = totals.select("of_part", F.coalesce(before, F.lit(0)).alias("base"))
     found = tokens if only is None else tokens.where(only)
-    return found.join(bases, found.part == bases.of_part).select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
+    return found.join(F.broadcast(bases), found.part == bases.of_part).select("doc_id", (F.col("base") + F.col("part_start")).alias("start"), "n_tokens", "ids")
 
 
 def with_ids_crc32(tokens: DataFrame) -> DataFrame:

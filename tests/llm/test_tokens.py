@@ -7,6 +7,7 @@ import random
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import tiktoken
 from pyspark.sql import functions as F
@@ -62,7 +63,7 @@ def test_words_are_encoded_right_when_caches_overflow(word_bpe):
     tokenizer.encode_special_tokens = True
     for seed in range(20):
         texts = odd_texts(seed, 50, 60)
-        assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
+        assert encoder.encode(pa.array(texts)).to_pylist() == [e.ids for e in tokenizer.encode_batch(texts, add_special_tokens=False)]
 
 
 def plain(ranks):
