@@ -154,7 +154,8 @@ def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", i
     usable = usable.where(F.col("lang").isNotNull() & F.char_length("text").between(*SAMPLE_CHARS))
     sizes = usable.groupBy("lang").count().withColumnRenamed("lang", "of_lang")
     chance = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / float(1 << 30)
-    picked = usable.join(sizes, usable.lang == sizes.of_lang).where(chance * F.col("count") < sample_docs)
+    # One row per language, each of which has its sample in memory below: few enough to broadcast.
+    picked = usable.join(F.broadcast(sizes), usable.lang == sizes.of_lang).where(chance * F.col("count") < sample_docs)
     samples: dict[str, list[str]] = {}
     for row in picked.select("lang", "text").distinct().orderBy("lang", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)
