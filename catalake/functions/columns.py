@@ -69,3 +69,8 @@ def declared_type_column(declared: Column) -> Column:
         .when((u == "") | u.contains("BLOB"), F.lit("binary"))
         .otherwise(F.lit("string"))
     )
+
+
+def named(column: str) -> Column:
+    """The column of exactly this name, whatever dots or backticks it holds."""
+    return F.col("`" + column.replace("`", "``") + "`")

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalake.functions.columns import named
+
 
 def distinct_sorted_values(value: Column | str) -> Column:
     """Aggregate: the distinct values of ``value`` in a group, NULL kept as one element.
@@ -31,7 +33,7 @@ def collect_distinct(df: DataFrame, keys: Sequence[str], value: str, alias: str
 def class_sets(files: DataFrame, key: str = "resource_id", value: str = "rdataclass") -> DataFrame:
     """Per non-NULL ``key``: the sorted distinct ``value``s (NULL kept) and the number of rows."""
     return (
-        files.where(F.col(key).isNotNull())
+        files.where(named(key).isNotNull())
         .groupBy(key)
         .agg(distinct_sorted_values(value).alias(value), F.count(F.lit(1)).alias("n_files"))
     )
@@ -51,7 +53,7 @@ def distinct_value_counts(df: DataFrame) -> DataFrame:
     if not cols:
         raise ValueError("distinct_value_counts needs at least one column")
     aggs = [F.count(F.lit(1)).alias("__rows")] + [
-        F.count_distinct(F.col(c)).alias(f"__d{i}") for i, c in enumerate(cols)
+        F.count_distinct(named(c)).alias(f"__d{i}") for i, c in enumerate(cols)
     ]
     wide = df.agg(*aggs)
     stack = F.explode(

@@ -11,6 +11,8 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+
+from catalake.functions.columns import named
 from pyspark.sql import types as T
 
 
@@ -30,7 +32,7 @@ def check_unique(df: DataFrame, key: str) -> DataFrame:
     """
     return df.agg(
         _n(F.count(F.lit(1))).alias("total_rows"),
-        _n(F.count_distinct(F.col(key))).alias("distinct_keys"),
+        _n(F.count_distinct(named(key))).alias("distinct_keys"),
     ).withColumn("passed", F.col("total_rows") == F.col("distinct_keys"))
 
 
@@ -67,9 +69,9 @@ def check_no_missing(df: DataFrame, columns: Sequence[str] | None = None) -> Dat
     types = dict(df.dtypes)
     aggs = []
     for i, c in enumerate(cols):
-        cond = F.col(c).isNull()
+        cond = named(c).isNull()
         if types[c] in ("double", "float"):
-            cond = cond | F.isnan(F.col(c))
+            cond = cond | F.isnan(named(c))
         aggs.append(_n(F.count_if(cond)).alias(f"__m{i}"))
     wide = df.agg(*aggs)
     stacked = wide.select(
@@ -89,7 +91,7 @@ def check_no_orphans(df: DataFrame, columns: Sequence[str], table_name: str | No
     dangling keys, attach the parent first and check one of its never-NULL columns.
     """
     cols = list(columns)
-    wide = df.agg(*[_n(F.count_if(F.col(c).isNull())).alias(f"__n{i}") for i, c in enumerate(cols)])
+    wide = df.agg(*[_n(F.count_if(named(c).isNull())).alias(f"__n{i}") for i, c in enumerate(cols)])
     rows = wide.select(
         F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), F.col(f"__n{i}").alias("nulls")) for i, c in enumerate(cols)])).alias("s")
     ).select("s.column_name", "s.nulls")
@@ -158,8 +160,8 @@ def check_equal(left: DataFrame, right: DataFrame) -> DataFrame:
         diff = multiset_difference(left, right)
     elif len(left.columns) == len(right.columns):
         diff = multiset_difference(
-            left.select([F.col(c).cast("string") for c in left.columns]),
-            right.select([F.col(c).cast("string") for c in right.columns]),
+            left.select([named(c).cast("string") for c in left.columns]),
+            right.select([named(c).cast("string") for c in right.columns]),
         )
     else:
         diff = check_row_counts(left, right).select(
@@ -182,10 +184,10 @@ def missing_from(required: DataFrame, present: DataFrame, on: str | Sequence[str
 def require(report: DataFrame, what: str) -> DataFrame:
     """Raise :class:`CheckFailed` naming ``what`` and the failing rows when any row has not passed.
 
-    Returns the report unchanged otherwise. Only failing rows are brought to the driver, capped to
-    a few for the message.
+    Returns the report unchanged otherwise. Only failing rows are brought to the driver; a report has
+    one row per dataset or snapshot.
     """
-    failed = report.where(~F.col("passed")).limit(20).collect()
+    failed = report.where(~F.col("passed")).collect()
     if failed:
         detail = "; ".join(str(r.asDict()) for r in failed)
         raise CheckFailed(f"{what} failed: {detail}")

@@ -11,15 +11,8 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# A lookup side at or below this many rows is broadcast; above it the join shuffles instead.
-DEFAULT_BROADCAST_MAX_ROWS = 1_000_000
-
-# Constant that many-to-one join keys are XOR-encoded with (see ``encoded_key``).
-KEY_MASK = 1
-
-
-def encoded_key(c: Column, mask: int = KEY_MASK) -> Column:
-    """A bijective encoding of an integer join key (XOR with a constant; NULL stays NULL).
+def encoded_key(c: Column, mask: int = 1) -> Column:
+    """A join key of any type wrapped into a struct; NULL stays NULL.
 
     Joining on the encoded key on both sides gives the same matches as the plain key, but Spark
     can no longer reuse a partitioning of the smaller side that already hashes the plain key
@@ -27,7 +20,7 @@ def encoded_key(c: Column, mask: int = KEY_MASK) -> Column:
     is what adaptive execution needs to split a skewed key of the larger side across tasks.
     A join over a result that was itself joined on an encoded key takes another ``mask``.
     """
-    return c.bitwiseXOR(F.lit(mask))
+    return F.when(c.isNotNull(), F.struct(c.alias("key"), F.lit(mask).alias("mask")))
 
 
 def _columns(columns: Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]]:
@@ -36,34 +29,21 @@ def _columns(columns: Sequence[str] | Mapping[str, str]) -> list[tuple[str, str]
     return [(c, c) for c in columns]
 
 
-def _rows_at_most(df: DataFrame, limit: int) -> bool:
-    """Whether ``df`` has at most ``limit`` rows; reads at most ``limit + 1`` of them, once per DataFrame."""
-    known = getattr(df, "_catalake_row_bound", None)
-    if known is None or known[0] != limit:
-        known = (limit, df.limit(limit + 1).count() <= limit)
-        df._catalake_row_bound = known
-    return known[1]
-
-
 def lookup(
     df: DataFrame,
     dim: DataFrame,
     fk: str,
     key: str,
     columns: Sequence[str] | Mapping[str, str],
-    broadcast_max_rows: int | None = DEFAULT_BROADCAST_MAX_ROWS,
 ) -> DataFrame:
     """Decode foreign key ``fk`` of ``df`` through the small table ``dim`` on ``dim[key]``.
 
     Adds ``columns`` of ``dim`` (a list, or a mapping of source name to output name). A NULL or
-    dangling key gives NULLs; a key present twice in ``dim`` gives two rows. ``dim`` is broadcast
-    only after its row count is checked against ``broadcast_max_rows``; a larger dimension takes a
-    shuffled join, so a growing lookup table never overwhelms executor memory.
+    dangling key gives NULLs; a key present twice in ``dim`` gives two rows. Spark broadcasts ``dim``
+    while its size in bytes is below ``spark.sql.autoBroadcastJoinThreshold`` and shuffles it beyond.
     """
     picked = _columns(columns)
     right = dim.select(F.col(key).alias("__lookup_key"), *[F.col(s).alias(o) for s, o in picked])
-    if broadcast_max_rows is not None and _rows_at_most(dim, broadcast_max_rows):
-        right = F.broadcast(right)
     joined = df.join(right, df[fk] == right["__lookup_key"], "left")
     return joined.drop("__lookup_key")
 
@@ -106,7 +86,7 @@ def attach_parent(
     """Add ``columns`` of the parent row whose ``key`` equals the child's ``fk``; orphans are kept.
 
     A child with a NULL or dangling ``fk`` keeps its own columns and gets NULL parent columns.
-    The keys are integers joined through :func:`encoded_key`, so a parent owning a large share of
+    Keys of any type are joined through :func:`encoded_key`, so a parent owning a large share of
     the children is split by adaptive skew handling.
     """
     picked = _columns(columns)

@@ -73,7 +73,7 @@ def resource_full_from_views(spark: SparkSession, root: str) -> DataFrame:
     """``resource_full`` composed by SQL over the registered curated views."""
     meta, links, _ = _curated(spark, root)
     register_views({"resource_metadata": meta, "resource_downloadlinks": links})
-    return spark.sql(C.RESOURCE_FULL_OVER_VIEWS_SQL)
+    return spark.sql(C.resource_full_over_views_sql())
 
 
 # Building blocks of the curated datasets
@@ -384,7 +384,7 @@ def file_link_stream(spark: SparkSession, root: str) -> DataFrame:
     """Download links maintained from rdatapaths read as a stream; the accumulated sink."""
     work = shared_scratch_root(spark, "link-stream")
     t = read_inputs(spark, root)
-    files = S.dataset_stream(spark, root, "rdatapaths", max_files_per_trigger=1)
+    files = S.dataset_stream(spark, root, "rdatapaths")
     q = S.stream_download_links(files, t["resources"], t["statuses"], t["location_prefixes"], f"{work}/links", f"{work}/checkpoint")
     q.awaitTermination()
     return spark.read.schema(_links_schema(spark, root)).parquet(f"{work}/links")
@@ -397,7 +397,7 @@ def _links_schema(spark: SparkSession, root: str):
 def class_set_stream(spark: SparkSession, root: str) -> DataFrame:
     """Per-resource class sets maintained from rdatapaths read as a stream; the final state."""
     work = shared_scratch_root(spark, "class-stream")
-    files = S.dataset_stream(spark, root, "rdatapaths", max_files_per_trigger=1)
+    files = S.dataset_stream(spark, root, "rdatapaths")
     q = S.stream_class_sets(files, f"{work}/changes", f"{work}/checkpoint")
     q.awaitTermination()
     return S.current_class_sets(spark, f"{work}/changes")

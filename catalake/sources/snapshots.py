@@ -119,19 +119,20 @@ def schema_inventory(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 
 def check_snapshots(spark: SparkSession, paths: Sequence[str], required: Sequence[str] = REQUIRED_TABLES) -> DataFrame:
-    """One row per snapshot: readable, number of tables, sorted missing required names, passed.
+    """One row per distinct path: readable, number of tables (without views), sorted missing required names, passed.
 
     Names compare exactly; extra tables are ignored. An unreadable file fails with all required
     names missing.
     """
+    paths = list(dict.fromkeys(map(str, paths)))
     listing = list_tables(spark, paths)
     req = F.array(*[F.lit(n) for n in sorted(set(required))])
     per_path = listing.groupBy("path").agg(
         F.max(F.col("error").isNull()).alias("__readable"),
-        F.count("name").cast("bigint").alias("__n"),
+        F.count_if(F.col("type") == "table").cast("bigint").alias("__n"),
         F.collect_set("name").alias("__names"),
     )
-    inputs = spark.createDataFrame([(str(p), database_name(str(p))) for p in paths], "path string, database string")
+    inputs = spark.createDataFrame([(p, database_name(p)) for p in paths], "path string, database string")
     # A readable file without any table lists no rows, so every path is kept from the inputs.
     joined = inputs.join(per_path, "path", "left")
     names = F.coalesce(F.col("__names"), F.array().cast("array<string>"))

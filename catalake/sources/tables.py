@@ -7,6 +7,7 @@ through Hadoop's FileSystem API, so the same code works on local disks, HDFS and
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 from collections.abc import Iterable, Mapping, Sequence
@@ -15,6 +16,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
 
+# Spark takes these in a path for a pattern unless they are escaped.
+_PATTERN_SIGNS = re.compile(r"[\[\]{}*?\\]")
+
+
 class MissingDatasets(FileNotFoundError):
     """Raised when required datasets are absent; names every one of them."""
 
@@ -31,7 +36,8 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     path = dataset_path(root, name)
     if not path_exists(spark, path):
         raise MissingDatasets(f"dataset {name!r} not found at {path}")
-    return spark.read.parquet(path)
+    folder, _, file = path.rpartition("/")
+    return spark.read.parquet(f"{folder}/{_PATTERN_SIGNS.sub(r'\\\g<0>', file)}")
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:

@@ -108,6 +108,6 @@ def stream_class_sets(files: DataFrame, changelog: str, checkpoint: str, availab
 
 def current_class_sets(spark: SparkSession, changelog: str) -> DataFrame:
     """The latest state per resource from a class-set changelog."""
-    log = spark.read.parquet(changelog)
+    log = spark.read.schema("resource_id BIGINT, rdataclass ARRAY<STRING>, n_files BIGINT, batch_id BIGINT").parquet(changelog)
     latest = log.groupBy("resource_id").agg(F.max_by(F.struct("rdataclass", "n_files"), F.col("batch_id")).alias("s"))
     return latest.select("resource_id", "s.rdataclass", "s.n_files")

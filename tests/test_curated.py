@@ -2,6 +2,7 @@ import pytest
 
 from catalake.plans import curated as C
 from catalake.plans.publish import build_curated, gate_outcome
+from catalake.sources.tables import write_table
 from tests.catalog_fixture import RDATAPATHS, RESOURCES, catalog
 
 
@@ -95,8 +96,9 @@ def plan_text(df):
     return df._jdf.queryExecution().executedPlan().toString()
 
 
-def test_lookups_broadcast_and_no_python_udfs(spark):
-    meta, links, full = build_curated(catalog(spark))
+def test_small_lookups_broadcast_and_no_python_udfs(spark, scratch):
+    tables = {name: spark.read.parquet(write_table(df, scratch, name)) for name, df in catalog(spark).items()}
+    meta, links, full = build_curated(tables)
     for df in (meta, links, full):
         plan = df._jdf.queryExecution().sparkPlan().toString()
         assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
@@ -110,5 +112,5 @@ def test_curated_sql_over_views_matches(spark):
 
     meta, links, full = build_curated(catalog(spark))
     register_views({"resource_metadata": meta, "resource_downloadlinks": links})
-    composed = spark.sql(C.RESOURCE_FULL_OVER_VIEWS_SQL)
+    composed = spark.sql(C.resource_full_over_views_sql())
     assert check_equal(composed, full).first().passed
