@@ -21,8 +21,11 @@ import pyarrow.fs as pafs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalake.llm.scratch import Scratch
+
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
 RANGE_BYTES = 8 << 20
+TASK_BYTES = 64 << 20
 LEAST_SHARED_BYTES = 100
 CRLF = b"\r\n"
 
@@ -199,8 +202,10 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
                 yield pa.RecordBatch.from_pylist([parsed(r) for r in gzip_members(data)], schema=_RECORD)
 
     listed = spark.read.schema("package STRING, n_records BIGINT").parquet(f"{path}/manifest").select("package")
-    found = listed.mapInArrow(locate, "package STRING, start BIGINT, length BIGINT")
-    return found.repartition("package", "start").mapInArrow(read, "page_id BIGINT, url STRING, payload_bytes BIGINT, payload_digest STRING, record_type STRING, refers_to BIGINT, payload BINARY")
+    found = Scratch(spark, "archive-ranges").stored(listed.mapInArrow(locate, "package STRING, start BIGINT, length BIGINT"), "ranges")
+    # The number of tasks follows the bytes behind the ranges; Spark sees only the few bytes of their rows.
+    tasks = max(spark.sparkContext.defaultParallelism, (found.agg(F.sum("length")).first()[0] or 0) // TASK_BYTES + 1)
+    return found.repartition(tasks, "package", "start").mapInArrow(read, "page_id BIGINT, url STRING, payload_bytes BIGINT, payload_digest STRING, record_type STRING, refers_to BIGINT, payload BINARY")
 
 
 _RECORD = pa.schema([("page_id", pa.int64()), ("url", pa.string()), ("payload_bytes", pa.int64()), ("payload_digest", pa.string()), ("record_type", pa.string()), ("refers_to", pa.int64()), ("payload", pa.binary())])
