@@ -3,11 +3,14 @@
 Patterns find addresses and numbers, the protected entities. A word near an entity discloses it if
 the two occur together so often that the word alone tells most of what there is to know: their
 pointwise mutual information, estimated from the whole corpus, is set against the information that
-the entity carries. Words at or above a share of it are replaced like the entity itself.
+the entity carries. Words at or above a share of it are replaced like the entity itself, wherever they
+stand in a text that holds the entity.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -35,16 +38,17 @@ _KINDS = [*ENTITY_KINDS, "term"]
 _SPAN = "struct<start:int,rank:int,end:int>"
 
 
-def matches(text: Column, pattern: str) -> Column:
-    """All matches, leftmost first and without overlaps: structs of start, end (exclusive, in code
-    points) and value."""
+def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
+    """All matches with a wanted value, leftmost first and without overlaps: structs of start, end
+    (exclusive, in code points) and value."""
     found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
     none = F.array().cast("array<struct<start:int,end:int,value:string>>")
 
     def place(so_far: Column, pair: Column) -> Column:
         start = so_far["at"] + F.char_length(pair["gap"])
         end = start + F.char_length(pair["value"])
-        return F.struct(end.alias("at"), F.concat(so_far["all"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value")))).alias("all"))
+        longer = F.concat(so_far["all"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
+        return F.struct(end.alias("at"), F.when(wanted(pair["value"]), longer).otherwise(so_far["all"]).alias("all"))
 
     pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
     return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("all")), place, lambda done: done["all"])
@@ -75,13 +79,17 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*map(of, _PATTERNS)))
 
 
+def _words(text: Column) -> Column:
+    """The distinct words of a text in lower case."""
+    return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))), F.lower))
+
+
 def _disclosing(contexts: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """(entity, term): the words that give an entity away."""
     met = contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
     met = scratch.stored(met, "met")
-    words = F.array_distinct(F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))
     asked = met.select(F.col("term").alias("asked")).distinct()
-    with_term = texts.select(F.explode(words).alias("term")).join(asked, F.col("term") == F.col("asked")).groupBy("asked").agg(F.count("*").alias("n_term"))
+    with_term = texts.select(F.explode(_words(F.col("text"))).alias("term")).join(asked, F.col("term") == F.col("asked")).groupBy("asked").agg(F.count("*").alias("n_term"))
     with_entity = contexts.groupBy(F.col("entity").alias("of_entity")).agg(F.countDistinct("context").alias("n_entity"))
     total = texts.agg(F.count("*").alias("n_all"))
     known = met.join(with_term, met.term == with_term.asked).join(with_entity, met.entity == with_entity.of_entity).join(F.broadcast(total))
@@ -92,34 +100,40 @@ def _disclosing(contexts: DataFrame, texts: DataFrame, scratch: Scratch) -> Data
 def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """One row per document: the id and ``spans``, all that must go, as structs of start, rank and end.
 
-    ``rank`` counts through email, ip, card, phone and term, the words that disclose an entity near
-    them. Words within an entity's own span are not terms. Null counts as an empty text, which has no
-    spans. Rows that repeat an id are judged one by one.
+    ``rank`` counts through email, ip, card, phone and term, the words that disclose an entity of the
+    same document. Words within an entity's own span are not terms. Null counts as an empty text, which
+    has no spans. Rows that repeat an id are judged one by one.
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
-    near = lambda e: F.struct(
-        e["rank"].alias("rank"),
-        F.lower(e["value"]).alias("value"),
-        F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0)).alias("at"),
-        F.substring(F.col("text"), F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0)) + 1, e["end"] - F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0)) + CONTEXT_CHARS).alias("around"),
-    )
-    found = texts.withColumn("found", entities(F.col("text"))).select("id", F.monotonically_increasing_id().alias("row"), "found", F.transform("found", near).alias("near"))
+
+    def near(e: Column) -> Column:
+        at = F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0))
+        size = e["end"] - at + CONTEXT_CHARS + 1  # a word that reaches the last character may go on behind it
+        return F.struct(F.xxhash64(e["rank"], F.lower(e["value"])).alias("entity"), at.alias("at"), size.alias("size"), F.substring(F.col("text"), at + 1, size).alias("around"))
+
+    found = texts.withColumn("found", entities(F.col("text"))).withColumn("row", F.monotonically_increasing_id())
+    found = found.select("id", "row", "found", F.transform("found", near).alias("near"), F.when(F.size("found") > 0, F.col("text")).alias("text"))
     found = scratch.stored(found, "found")
+    outside = lambda start, end: ~F.exists("found", lambda e: (e["start"] < end) & (start < e["end"]))
 
     each = found.select("row", "found", F.explode("near").alias("near"))
-    words = F.filter(matches(F.col("near.around"), _WORD), lambda w: (w["start"] > 0) & (w["end"] < F.char_length("near.around")))
-    each = each.select("row", "found", F.xxhash64("near.rank", "near.value").alias("entity"), F.xxhash64("near.around").alias("context"), F.col("near.at").alias("at"), F.explode(words).alias("word"))
-    start, end = F.col("at") + F.col("word.start"), F.col("at") + F.col("word.end")
-    inside = F.exists("found", lambda e: (e["start"] < end) & (start < e["end"]))
-    contexts = each.where(~inside).select("row", "entity", "context", F.lower("word.value").alias("term"), F.struct(start.alias("start"), F.lit(4).alias("rank"), end.alias("end")).alias("span"))
+    whole = lambda w: ((w["start"] > 0) | (F.col("near.at") == 0)) & (w["end"] < F.col("near.size"))
+    each = each.select("row", "found", "near.entity", F.xxhash64("near.around").alias("context"), "near.at", F.explode(F.filter(matches(F.col("near.around"), _WORD), whole)).alias("word"))
+    contexts = each.where(outside(F.col("at") + F.col("word.start"), F.col("at") + F.col("word.end"))).select("entity", "context", F.lower("word.value").alias("term"))
 
+    # By the term first: it discloses few entities, while a frequent entity may have many terms.
     told = _disclosing(contexts, texts, scratch).select(F.col("entity").alias("of_entity"), F.col("term").alias("of_term"))
-    added = contexts.join(told, (F.col("entity") == F.col("of_entity")) & (F.col("term") == F.col("of_term")))
-    added = added.groupBy(F.col("row").alias("of_row")).agg(F.collect_set("span").alias("added"))
+    held = found.select(F.col("row").alias("of_row"), F.explode(F.array_distinct("near.entity")).alias("entity"))
+    terms = found.where(F.col("text").isNotNull()).select("row", F.explode(_words(F.col("text"))).alias("term")).join(told, F.col("term") == F.col("of_term"))
+    terms = terms.join(held, (F.col("row") == F.col("of_row")) & (F.col("of_entity") == F.col("entity")), "left_semi")
+    terms = terms.groupBy(F.col("row").alias("of_row")).agg(F.collect_set("term").alias("terms"))
+
+    all_of_them = F.filter(matches(F.col("text"), _WORD, lambda word: F.array_contains("terms", F.lower(word))), lambda w: outside(w["start"], w["end"]))
+    added = F.transform(all_of_them, lambda w: F.struct(w["start"].alias("start"), F.lit(_KINDS.index("term")).alias("rank"), w["end"].alias("end")))
     base = F.transform("found", lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end")))
-    spans = F.array_sort(F.concat(base, F.coalesce("added", F.array().cast(f"array<{_SPAN}>"))))
-    return found.join(added, found.row == added.of_row, "left").select(F.col("id").alias(id_col), spans.alias("spans"))
+    spans = F.array_sort(F.concat(base, F.when(F.col("terms").isNotNull(), added).otherwise(F.array().cast(f"array<{_SPAN}>"))))
+    return found.join(terms, found.row == terms.of_row, "left").select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
 def span_list(spans: Column) -> Column:

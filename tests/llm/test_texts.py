@@ -74,6 +74,21 @@ def test_words_that_disclose_an_entity_go_with_it(spark):
     assert shown[5] == "note from someone at [email] today" and shown[100] == "note from nobody today"
 
 
+def redacted(docs):
+    found = personal_data.find_personal_data(docs).join(docs.select("doc_id", "text"), "doc_id")
+    return {r.doc_id: r.shown for r in found.select("doc_id", personal_data.redacted(F.col("text"), F.col("spans")).alias("shown")).collect()}
+
+
+def test_disclosing_words_go_from_the_whole_text(spark):
+    # Names and addresses made up for the test.
+    far = " and so on" * 30
+    texts = [f"Zanzibarius at zed@mail.example.org {'abc'[i]}{far} yours, ZANZIBARIUS" for i in range(3)]
+    texts += [f"note {i} from someone at p{i}@mail.example.org today{far} yours" for i in range(40)] + ["Zanzibarius alone"]
+    shown = redacted(documents(spark, texts))
+    assert shown[0] == f"[term] at [email] a{far} yours, [term]"
+    assert shown[43] == "Zanzibarius alone"
+
+
 def test_mixture_reaches_its_target_shares(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 10 < 8, "big").when(F.col("id") % 10 == 8, "small").alias("source"), F.lit("x").alias("copy"))
     mixed = mixing.mix(docs, {"big": 1, "small": 2, None: 1})
