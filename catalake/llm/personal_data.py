@@ -84,14 +84,15 @@ def _words(text: Column) -> Column:
     return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))), F.lower))
 
 
-def _disclosing(contexts: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
-    """(entity, term): the words that give an entity away."""
-    met = contexts.groupBy("entity", "term").agg(F.countDistinct("context").alias("n_both")).where(F.col("n_both") >= LEAST_CONTEXTS)
-    met = scratch.stored(met, "met")
-    asked = met.select(F.col("term").alias("asked")).distinct()
-    with_term = texts.select(F.explode(_words(F.col("text"))).alias("term")).join(asked, F.col("term") == F.col("asked")).groupBy("asked").agg(F.count("*").alias("n_term"))
-    with_entity = contexts.groupBy(F.col("entity").alias("of_entity")).agg(F.countDistinct("context").alias("n_entity"))
-    total = texts.agg(F.count("*").alias("n_all"))
+def _disclosing(contexts: DataFrame, found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
+    """(entity, term): the words that give an entity away. All is counted in different texts, so copies
+    of a document change nothing."""
+    met = contexts.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both"), F.countDistinct("context").alias("n_contexts"))
+    met = scratch.stored(met.where(F.col("n_contexts") >= LEAST_CONTEXTS), "met")
+    different = texts.dropDuplicates(["digest"]).select(F.explode(_words(F.col("text"))).alias("asked"))
+    with_term = different.groupBy("asked").agg(F.count("*").alias("n_term"))
+    with_entity = found.select("digest", F.explode("near.entity").alias("of_entity")).groupBy("of_entity").agg(F.countDistinct("digest").alias("n_entity"))
+    total = found.agg(F.countDistinct("digest").alias("n_all"))
     known = met.join(with_term, met.term == with_term.asked).join(with_entity, met.entity == with_entity.of_entity).join(F.broadcast(total))
     shared = F.log2(F.col("n_all") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
     return known.where(shared >= DISCLOSURE_SHARE * F.log2(F.col("n_all") / F.col("n_entity"))).where("n_all > n_entity").select("entity", "term")
@@ -106,6 +107,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     """
     scratch = Scratch(docs.sparkSession, "personal-data")
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
+    texts = texts.withColumn("digest", F.unhex(F.md5("text")))
 
     def near(e: Column) -> Column:
         at = F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0))
@@ -113,17 +115,17 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         return F.struct(F.xxhash64(e["rank"], F.lower(e["value"])).alias("entity"), at.alias("at"), size.alias("size"), F.substring(F.col("text"), at + 1, size).alias("around"))
 
     found = texts.withColumn("found", entities(F.col("text"))).withColumn("row", F.monotonically_increasing_id())
-    found = found.select("id", "row", "found", F.transform("found", near).alias("near"), F.when(F.size("found") > 0, F.col("text")).alias("text"))
+    found = found.select("id", "row", "digest", "found", F.transform("found", near).alias("near"), F.when(F.size("found") > 0, F.col("text")).alias("text"))
     found = scratch.stored(found, "found")
     outside = lambda start, end: ~F.exists("found", lambda e: (e["start"] < end) & (start < e["end"]))
 
-    each = found.select("row", "found", F.explode("near").alias("near"))
+    each = found.select("digest", "found", F.explode("near").alias("near"))
     whole = lambda w: ((w["start"] > 0) | (F.col("near.at") == 0)) & (w["end"] < F.col("near.size"))
-    each = each.select("row", "found", "near.entity", F.xxhash64("near.around").alias("context"), "near.at", F.explode(F.filter(matches(F.col("near.around"), _WORD), whole)).alias("word"))
-    contexts = each.where(outside(F.col("at") + F.col("word.start"), F.col("at") + F.col("word.end"))).select("entity", "context", F.lower("word.value").alias("term"))
+    each = each.select("digest", "found", "near.entity", F.xxhash64("near.around").alias("context"), "near.at", F.explode(F.filter(matches(F.col("near.around"), _WORD), whole)).alias("word"))
+    contexts = each.where(outside(F.col("at") + F.col("word.start"), F.col("at") + F.col("word.end"))).select("digest", "entity", "context", F.lower("word.value").alias("term"))
 
     # By the term first: it discloses few entities, while a frequent entity may have many terms.
-    told = _disclosing(contexts, texts, scratch).select(F.col("entity").alias("of_entity"), F.col("term").alias("of_term"))
+    told = _disclosing(contexts, found, texts, scratch).select(F.col("entity").alias("of_entity"), F.col("term").alias("of_term"))
     held = found.select(F.col("row").alias("of_row"), F.explode(F.array_distinct("near.entity")).alias("entity"))
     terms = found.where(F.col("text").isNotNull()).select("row", F.explode(_words(F.col("text"))).alias("term")).join(told, F.col("term") == F.col("of_term"))
     terms = terms.join(held, (F.col("row") == F.col("of_row")) & (F.col("of_entity") == F.col("entity")), "left_semi")

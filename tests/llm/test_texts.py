@@ -89,6 +89,15 @@ def test_disclosing_words_go_from_the_whole_text(spark):
     assert shown[43] == "Zanzibarius alone"
 
 
+def test_copies_hide_no_disclosing_word(spark):
+    # Names and addresses made up for the test.
+    texts = [f"note {'abc'[i]} from Zanzibarius at zed@mail.example.org today" for i in range(3)]
+    texts += [f"note {i} from someone at p{i}@mail.example.org today" for i in range(40)]
+    shown = redacted(documents(spark, texts + texts[:1] * 200))
+    assert {shown[i] for i in (0, 43, 242)} == {"note a from [term] at [email] today"}
+    assert shown[1] == "note b from [term] at [email] today"
+
+
 def test_mixture_reaches_its_target_shares(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 10 < 8, "big").when(F.col("id") % 10 == 8, "small").alias("source"), F.lit("x").alias("copy"))
     mixed = mixing.mix(docs, {"big": 1, "small": 2, None: 1})
