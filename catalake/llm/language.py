@@ -19,9 +19,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SAMPLE_DOCS = 24
-"""About so many documents of each language are learned from."""
-SAMPLE_CHARS = (200, 4_000)
-"""Lengths of the documents that are learned from, in characters."""
+"""About so many documents of each language are learned from, and more if they are short."""
+PIECE_CHARS = 1_500
+"""At most so many characters of each of them, from its middle."""
 STRETCH = 256
 """Texts are parsed in stretches of this many characters; a phrase ends where its stretch ends."""
 ROWS_AT_ONCE = 400
@@ -143,19 +143,28 @@ def _symbols(text: str, symbol_of: np.ndarray) -> np.ndarray:
     return found[(found > 0) | np.concatenate([[True], found[:-1] > 0])[: len(found)]]
 
 
+def has_letter(text: Column) -> Column:
+    """Whether the text holds a letter of any script."""
+    return text.rlike(r"\p{L}")
+
+
 def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> CrossParser:
-    """Learn the languages in ``lang_col`` from about ``sample_docs`` documents of each.
+    """Learn the languages in ``lang_col`` from about as much text of each as ``sample_docs`` pieces hold.
 
-    A document takes part if it is labelled and its length lies within ``SAMPLE_CHARS``; whether it
-    is picked depends on a hash of the row, so the same rows give the same parser. The sample is all
-    that reaches Spark's driver, whatever the size of the table.
+    Every labelled document with a letter can take part, whatever its length, and each language has
+    one at least. Which are picked depends on a hash of the row, so the same rows give the same parser.
+    The sample is all that reaches Spark's driver, whatever the size of the table.
     """
     usable = labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").alias("id"))
-    usable = usable.where(F.col("lang").isNotNull() & F.char_length("text").between(*SAMPLE_CHARS))
-    sizes = usable.groupBy("lang").count().withColumnRenamed("lang", "of_lang")
-    chance = F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / float(1 << 30)
+    usable = usable.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
+    usable = usable.withColumn("chance", F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / float(1 << 30))
+    sizes = usable.groupBy(F.col("lang").alias("of_lang")).agg(F.sum(F.least(F.char_length("text"), F.lit(PIECE_CHARS))).alias("chars"), F.min("chance").alias("least"))
     # One row per language, each of which has its sample in memory below: few enough to broadcast.
-    picked = usable.join(F.broadcast(sizes), usable.lang == sizes.of_lang).where(chance * F.col("count") < sample_docs)
+    picked = usable.join(F.broadcast(sizes), usable.lang == sizes.of_lang)
+    picked = picked.where((F.col("chance") * F.col("chars") < sample_docs * PIECE_CHARS) | (F.col("chance") == F.col("least")))
+    letters = picked.select("lang", F.regexp_replace("text", r"\P{L}+", " ").alias("text"))
+    middle = F.greatest(F.char_length("text") - PIECE_CHARS, F.lit(0)) / 2
+    picked = letters.select("lang", F.substring("text", middle.cast("int") + 1, F.lit(PIECE_CHARS)).alias("text"))
     samples: dict[str, list[str]] = {}
     for row in picked.select("lang", "text").distinct().orderBy("lang", "text").collect():
         samples.setdefault(row.lang, []).append(row.text)

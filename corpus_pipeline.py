@@ -19,9 +19,10 @@ from catalake.sources.tables import read_table
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Set ``lang`` to the identified language. Documents without one go: those that hold no letter."""
+    """Set ``lang`` to the identified language, or to ``und`` if no document is labelled. Only documents
+    that hold no letter go."""
     found = language.identify(docs, language.learn(docs), lang_col="__lang", score_col="__score")
-    return found.where(F.col("__lang") != language.UNKNOWN).withColumn("lang", F.col("__lang")).select(docs.columns)
+    return found.where((F.col("__lang") != language.UNKNOWN) | language.has_letter(F.col("text"))).withColumn("lang", F.col("__lang")).select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -29,6 +29,23 @@ def test_languages_of_odd_rows(spark):
     assert {r.lang_pred for r in language.identify(docs, nothing).collect()} == {"und"}
 
 
+def test_languages_of_short_and_long_texts_are_learned(spark):
+    # Texts and languages made up for the test.
+    short = [(i, f"lorem ipsum {word}", "aa") for i, word in enumerate("dolor sit amet elit sed".split())]
+    long = [(i, "42 " * 3_000 + "quick brown foxes jump over dogs " * 900, "bb") for i in range(10, 13)]
+    docs = spark.createDataFrame([(i, text, lang, "s", len(text)) for i, text, lang in short + long], SCHEMA)
+    parser = language.learn(docs)
+    assert parser.languages == ["aa", "bb"]
+    assert parser.predict(["ipsum dolor", "brown dogs jump"])[0] == ["aa", "bb"]
+    assert language.learn(docs, sample_docs=0).languages == ["aa", "bb"]
+
+
+def test_only_texts_without_letters_leave_an_unlabelled_corpus(spark):
+    docs = documents(spark, [None, "", "123 !", "hello", "x" * 9_000]).withColumn("lang", F.lit(None).cast("string"))
+    kept = corpus_pipeline.identify_languages(spark, docs, "")
+    assert {(r.doc_id, r.lang) for r in kept.collect()} == {(3, "und"), (4, "und")}
+
+
 # Addresses and numbers made up for the test.
 PRIVATE = [
     "Write to a.b+c@mail.example.org, or x@y, or @z.org.",
