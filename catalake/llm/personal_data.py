@@ -20,8 +20,8 @@ CONTEXT_CHARS = 60
 """Words within this many characters of an entity count as its company."""
 DISCLOSURE_SHARE = 0.8
 """Share of an entity's information from which a word discloses it."""
-LEAST_CONTEXTS = 3
-"""A word and an entity must meet in so many different contexts; copies of one passage are one."""
+UNSEEN_TEXTS = 1
+"""Each word is taken to stand in so many more texts, without the entity: what is seen once proves less."""
 
 # Runs are matched possessively and from their first character on, so long ones take linear time.
 _PATTERNS = {
@@ -32,7 +32,7 @@ _PATTERNS = {
 }
 # Most texts lack even these and are searched no further.
 _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9](?:[\x20-]?[0-9]){11}", "phone": r"\+[0-9]"}
-_WORD = r"\p{L}{3,}+"
+_WORD = r"[\p{L}\p{M}\p{N}]++"
 ENTITY_KINDS = [*_PATTERNS]
 _KINDS = [*ENTITY_KINDS, "term"]
 _SPAN = "struct<start:int,rank:int,end:int>"
@@ -87,14 +87,13 @@ def _words(text: Column) -> Column:
 def _disclosing(contexts: DataFrame, found: DataFrame, texts: DataFrame, scratch: Scratch) -> DataFrame:
     """(entity, term): the words that give an entity away. All is counted in different texts, so copies
     of a document change nothing."""
-    met = contexts.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both"), F.countDistinct("context").alias("n_contexts"))
-    met = scratch.stored(met.where(F.col("n_contexts") >= LEAST_CONTEXTS), "met")
+    met = scratch.stored(contexts.groupBy("entity", "term").agg(F.countDistinct("digest").alias("n_both")), "met")
     different = texts.dropDuplicates(["digest"]).select(F.explode(_words(F.col("text"))).alias("asked"))
     with_term = different.groupBy("asked").agg(F.count("*").alias("n_term"))
     with_entity = found.select("digest", F.explode("near.entity").alias("of_entity")).groupBy("of_entity").agg(F.countDistinct("digest").alias("n_entity"))
     total = found.agg(F.countDistinct("digest").alias("n_all"))
     known = met.join(with_term, met.term == with_term.asked).join(with_entity, met.entity == with_entity.of_entity).join(F.broadcast(total))
-    shared = F.log2(F.col("n_all") * F.col("n_both") / (F.col("n_entity") * F.col("n_term")))
+    shared = F.log2(F.col("n_all") * F.col("n_both") / (F.col("n_entity") * (F.col("n_term") + UNSEEN_TEXTS)))
     return known.where(shared >= DISCLOSURE_SHARE * F.log2(F.col("n_all") / F.col("n_entity"))).where("n_all > n_entity").select("entity", "term")
 
 
@@ -121,8 +120,8 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
 
     each = found.select("digest", "found", F.explode("near").alias("near"))
     whole = lambda w: ((w["start"] > 0) | (F.col("near.at") == 0)) & (w["end"] < F.col("near.size"))
-    each = each.select("digest", "found", "near.entity", F.xxhash64("near.around").alias("context"), "near.at", F.explode(F.filter(matches(F.col("near.around"), _WORD), whole)).alias("word"))
-    contexts = each.where(outside(F.col("at") + F.col("word.start"), F.col("at") + F.col("word.end"))).select("digest", "entity", "context", F.lower("word.value").alias("term"))
+    each = each.select("digest", "found", "near.entity", "near.at", F.explode(F.filter(matches(F.col("near.around"), _WORD), whole)).alias("word"))
+    contexts = each.where(outside(F.col("at") + F.col("word.start"), F.col("at") + F.col("word.end"))).select("digest", "entity", F.lower("word.value").alias("term"))
 
     # By the term first: it discloses few entities, while a frequent entity may have many terms.
     told = _disclosing(contexts, found, texts, scratch).select(F.col("entity").alias("of_entity"), F.col("term").alias("of_term"))

@@ -115,6 +115,15 @@ def test_copies_hide_no_disclosing_word(spark):
     assert shown[1] == "note b from [term] at [email] today"
 
 
+def test_rare_entities_are_disclosed_too(spark):
+    # Names and addresses made up for the test.
+    texts = ["note from Li at once@mail.example.org today", "note from agent47 at twice@mail.example.org today", "today agent47 at twice@mail.example.org note from"]
+    texts += [f"note from someone at p{i}@mail.example.org today" for i in range(60)]
+    shown = redacted(documents(spark, texts))
+    assert shown[0] == "note from [term] at [email] today" and shown[1] == shown[0]
+    assert shown[2] == "today [term] at [email] note from" and shown[3] == "note from someone at [email] today"
+
+
 def test_mixture_reaches_its_target_shares(spark):
     docs = spark.range(30_000).select(F.col("id").alias("doc_id"), F.lit("0123456789").alias("text"), F.when(F.col("id") % 10 < 8, "big").when(F.col("id") % 10 == 8, "small").alias("source"), F.lit("x").alias("copy"))
     mixed = mixing.mix(docs, {"big": 1, "small": 2, None: 1})
