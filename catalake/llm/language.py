@@ -25,6 +25,8 @@ PIECE_CHARS = 1_500
 STRETCH = 256
 """Texts are parsed in stretches of this many characters; a phrase ends where its stretch ends."""
 ROWS_AT_ONCE = 400
+FREQUENT_LETTERS = 250
+"""So many letters have a column each in the table of transitions."""
 UNKNOWN = "und"
 
 
@@ -60,56 +62,74 @@ def suffix_automaton(symbols: np.ndarray) -> list[dict[int, int]]:
 @dataclass(frozen=True)
 class CrossParser:
     """``symbol_of[character]`` is 0 for what isn't a letter, 1 for letters that the samples lack, and so on;
-    ``steps[language][state * n_symbols + symbol]`` is 4 * (next state * n_symbols) + phrases ended."""
+    ``steps[language][state * n_symbols + symbol]`` is 4 * (next state * n_symbols) + phrases ended.
+
+    Symbols from ``n_symbols`` on stand for the rarer letters. A table of all their transitions would be
+    mostly empty, so ``rare[language]`` has only those that exist: sorted keys (see ``_key``) and steps."""
 
     languages: list[str]
     symbol_of: np.ndarray
     n_symbols: int
     steps: list[np.ndarray]
+    rare: list[tuple[np.ndarray, np.ndarray]]
 
     @classmethod
     def learned(cls, samples: dict[str, list[str]]) -> CrossParser:
         """A parser for the languages that have samples."""
         languages = sorted(samples)
         seen = Counter(c for texts in samples.values() for t in texts for c in t.lower() if c.isalpha())
-        letters = sorted(seen, key=lambda c: (-seen[c], c))[:250]  # rarer ones share symbol 1
-        symbol_of = _letters().copy()
+        letters = sorted(seen, key=lambda c: (-seen[c], c))
+        n_symbols = min(len(letters), FREQUENT_LETTERS) + 3
+        symbol_of = _letters().astype(np.min_scalar_type(len(letters) + 3))
         for i, c in enumerate(letters):
-            symbol_of[[ord(c), *(ord(u) for u in [c.upper()] if len(u) == 1)]] = i + 2
-        n_symbols = len(letters) + 3
-        steps = []
+            symbol_of[[ord(c), *(ord(u) for u in [c.upper()] if len(u) == 1)]] = i + 2 + (i >= FREQUENT_LETTERS)
+        steps, rare = [], []
         for language in languages:
             moves = suffix_automaton(np.concatenate([np.zeros(0, np.uint8), *(_symbols(t, symbol_of) for t in samples[language])]))
             table = np.zeros((len(moves), n_symbols), np.int64)
             fresh = np.zeros(n_symbols, np.int64)
             fresh[1:-1] = 1  # a character that the sample lacks is a phrase of its own
             for c, to in moves[0].items():
-                fresh[c] = 4 * to * n_symbols
+                if c < n_symbols:
+                    fresh[c] = 4 * to * n_symbols
             table[:] = fresh + 1
             table[0] = fresh
             for state, known in enumerate(moves):
-                table[state, list(known)] = [4 * to * n_symbols for to in known.values()]
+                for c, to in known.items():
+                    if c < n_symbols:
+                        table[state, c] = 4 * to * n_symbols
             table[:, -1] = 4 * np.arange(len(moves)) * n_symbols  # behind the end of a text nothing moves
             steps.append(table.ravel().astype(np.int32 if table.max() < 2**31 else np.int64))
-        return cls(languages, symbol_of, n_symbols, steps)
+            pairs = sorted((_key(state * n_symbols, c), 4 * to * n_symbols) for state, known in enumerate(moves) for c, to in known.items() if c >= n_symbols)
+            rare.append((np.array([k for k, _ in pairs], np.int64), np.array([to for _, to in pairs], steps[-1].dtype)))
+        return cls(languages, symbol_of, n_symbols, steps, rare)
 
     def phrases(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """(phrases, sizes): phrases[language, text] needed for each text, and the symbols read in it."""
         rows = [_symbols(t, self.symbol_of) for t in texts]
         sizes = np.array([len(r) for r in rows], np.int64)
         stretches = -(-sizes // STRETCH)
-        grid = np.full(int(stretches.sum()) * STRETCH, self.n_symbols - 1, np.uint8)
+        grid = np.full(int(stretches.sum()) * STRETCH, self.n_symbols - 1, self.symbol_of.dtype)
         at = 0
         for row, n in zip(rows, stretches.tolist(), strict=True):
             grid[at : at + len(row)] = row
             at += n * STRETCH
         columns = np.ascontiguousarray(grid.reshape(-1, STRETCH).T)
         owner = np.repeat(np.arange(len(texts)), stretches)
+        rare_at = [np.flatnonzero(column >= self.n_symbols) for column in columns] if (columns >= self.n_symbols).any() else [np.zeros(0, np.int64)] * STRETCH
+        rare_symbols = [column[at].astype(np.int64) for column, at in zip(columns, rare_at, strict=True)]
+        columns = np.where(columns < self.n_symbols, columns, 1).astype(np.uint8)  # as if the samples lacked the rare ones
         counts = np.zeros((len(self.languages), len(texts)))
-        for i, steps in enumerate(self.steps):
+        for i, (steps, (keys, known)) in enumerate(zip(self.steps, self.rare, strict=True)):
             state, ended = np.zeros(columns.shape[1], steps.dtype), np.zeros(columns.shape[1], steps.dtype)
-            for column in columns:
+            for column, at, symbols in zip(columns, rare_at, rare_symbols, strict=True):
                 step = steps[state + column]
+                if len(at) and len(keys):
+                    # A phrase goes on if its state has the letter; else the letter begins the next one.
+                    for start, phrases in ((np.zeros(len(at), np.int64), state[at] > 0), (state[at].astype(np.int64), 0)):
+                        wanted = _key(start, symbols)
+                        place = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+                        step[at] = np.where(keys[place] == wanted, known[place] + phrases, step[at])
                 ended += step & 3
                 state = step >> 2
             counts[i] = np.bincount(owner, ended + (state > 0), minlength=len(texts))
@@ -131,6 +151,11 @@ class CrossParser:
         return [self.languages[b] if k else UNKNOWN for b, k in zip(best.tolist(), known.tolist(), strict=True)], np.where(known, share, 0.0)
 
 
+def _key(start, symbol):
+    """One number for a state's first place in the table and a symbol."""
+    return (start << 21) + symbol
+
+
 @functools.cache
 def _letters() -> np.ndarray:
     """1 for each letter of Unicode, 0 for every other character."""

@@ -40,6 +40,16 @@ def test_languages_of_short_and_long_texts_are_learned(spark):
     assert language.learn(docs, sample_docs=0).languages == ["aa", "bb"]
 
 
+def test_rare_letters_tell_languages_apart():
+    # Languages made up for the test, with 600 letters each.
+    letters = {lang: [chr(0x4E00 + 600 * i + j) for j in range(600)] for i, lang in enumerate(["aa", "bb", "cc"])}
+    parser = language.CrossParser.learned({lang: ["".join(own)] for lang, own in letters.items()})
+    texts = ["".join(own[at : at + 40]) for own in letters.values() for at in (0, 300, 560)]
+    assert parser.predict(texts)[0] == ["aa"] * 3 + ["bb"] * 3 + ["cc"] * 3
+    assert parser.phrases(texts)[0][1].tolist() == [40.0] * 3 + [1.0] * 3 + [40.0] * 3
+    assert parser.phrases(["".join(letters["bb"][300:310] + letters["bb"][100:110])])[0][:, 0].tolist() == [20.0, 2.0, 20.0]
+
+
 def test_only_texts_without_letters_leave_an_unlabelled_corpus(spark):
     docs = documents(spark, [None, "", "123 !", "hello", "x" * 9_000]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_languages(spark, docs, "")
