@@ -9,7 +9,7 @@ DataFrame-to-DataFrame functions that work on any table.
 from catalake.functions.columns import full_path, spark_type_for_declared
 from catalake.operators.aggregates import collect_distinct
 from catalake.operators.joins import attach_parent, attach_summary, expand_children, lookup
-from catalake.plans.curated import resource_downloadlinks, resource_full, resource_metadata
+from catalake.plans.curated import resource_downloadlinks, resource_full_from_tables, resource_metadata
 
 __all__ = [
     "attach_parent",
@@ -19,7 +19,7 @@ __all__ = [
     "full_path",
     "lookup",
     "resource_downloadlinks",
-    "resource_full",
+    "resource_full_from_tables",
     "resource_metadata",
     "spark_type_for_declared",
 ]

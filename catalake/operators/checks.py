@@ -106,7 +106,7 @@ def check_nonzero(df: DataFrame, column: str | None = None) -> DataFrame:
 
     Negative values and NULLs pass; no rows fails, and so does a column of non-NULL zeros only.
     """
-    c = F.col(column or df.columns[0])
+    c = named(column or df.columns[0])
     return df.agg(
         _n(F.count(F.lit(1))).alias("rows"),
         _n(F.count_if(c == 0)).alias("zeros"),

@@ -13,6 +13,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalake.functions.columns import named
 from catalake.operators.checks import check_no_orphans, check_non_empty, multiset_difference
 from catalake.operators.joins import encoded_key
 from catalake.plans.curated import RESOURCE_ATTRIBUTES
@@ -64,8 +65,8 @@ def raw_key_audit(tables: Mapping[str, DataFrame], key: str = "id") -> DataFrame
         frames.append(
             df.agg(
                 F.count(F.lit(1)).cast("bigint").alias("rows"),
-                F.count_if(F.col(key).isNull()).cast("bigint").alias("null_ids"),
-                F.count_distinct(F.col(key)).cast("bigint").alias("distinct_ids"),
+                F.count_if(named(key).isNull()).cast("bigint").alias("null_ids"),
+                F.count_distinct(named(key)).cast("bigint").alias("distinct_ids"),
             ).select(F.lit(name).alias("table_name"), "*")
         )
     return _union(frames).withColumns(
@@ -162,9 +163,9 @@ def null_profile(df: DataFrame) -> DataFrame:
     types = dict(df.dtypes)
     aggs = [F.count(F.lit(1)).alias("__rows")]
     for i, c in enumerate(df.columns):
-        aggs.append(F.count_if(F.col(c).isNull()).alias(f"__n{i}"))
+        aggs.append(F.count_if(named(c).isNull()).alias(f"__n{i}"))
         if types[c].startswith("array"):
-            aggs.append(F.count_if(F.exists(F.col(c), lambda x: x.isNull())).alias(f"__e{i}"))
+            aggs.append(F.count_if(F.exists(named(c), lambda x: x.isNull())).alias(f"__e{i}"))
         else:
             aggs.append(F.lit(0).alias(f"__e{i}"))
     wide = df.agg(*aggs)

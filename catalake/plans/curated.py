@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from catalake.functions.columns import full_path
 from catalake.operators.aggregates import collect_distinct
 from catalake.operators.checks import check_row_counts, check_unique
-from catalake.operators.joins import attach_parent, attach_summary, encoded_key, lookup
+from catalake.operators.joins import attach_parent, encoded_key, lookup
 
 # The twelve resource attributes the curated datasets carry, in published column order.
 RESOURCE_ATTRIBUTES = [
@@ -70,8 +70,8 @@ CURATED_INPUTS = ["resources", "statuses", "location_prefixes", "rdatapaths"]
 def decoded_resources(resources: DataFrame, statuses: DataFrame, location_prefixes: DataFrame, attributes: list[str]) -> DataFrame:
     """Resources with ``attributes`` plus their decoded ``status`` and ``location_prefix``.
 
-    Both lookup tables are small and fixed in size; they are broadcast after a size check, so
-    decoding never shuffles the resources.
+    Spark broadcasts the lookup tables while they are smaller than
+    ``spark.sql.autoBroadcastJoinThreshold``, so decoding then shuffles no resources.
     """
     base = resources.select("id", *attributes, "status_id", "location_prefix_id")
     with_status = lookup(base, statuses, "status_id", "id", ["status"])
@@ -130,25 +130,6 @@ def resource_downloadlinks(resources: DataFrame, statuses: DataFrame, location_p
     )
 
 
-def resource_full(downloadlinks: DataFrame, metadata: DataFrame) -> DataFrame:
-    """Each download-link row joined to its resource's metadata row on ``resource_id``.
-
-    File columns (id, resource id, path, link, own class, dispatch class) come from the link
-    row; attributes, status, prefix and the class array come from the metadata row. A file whose
-    resource is NULL or unmatched gets NULL metadata columns, including a NULL array.
-    """
-    files = downloadlinks.select(
-        "rdatapath_id",
-        "resource_id",
-        "rdatapath",
-        "full_path",
-        F.col("rdataclass").alias("file_rdataclass"),
-        "dispatchclass",
-    )
-    joined = attach_summary(files, metadata, "resource_id", [*RESOURCE_ATTRIBUTES, "status", "location_prefix", "rdataclass"])
-    return joined.select(*FULL_COLUMNS)
-
-
 def link_side(resources: DataFrame, statuses: DataFrame, location_prefixes: DataFrame) -> DataFrame:
     """Per resource row: what a download link takes from its resource (id, ah_id, title,
     description, decoded status and prefix)."""

@@ -144,7 +144,7 @@ def _converter(table: str, column: str, dt: T.DataType):
 
     def bad(v):
         raise SQLiteValueError(
-            f"table {table!r}, column {column!r}: stored {_kind(v)} value {v!r:.60} does not fit {dt.simpleString()}"
+            f"table {table!r}, column {column!r}: stored {_kind(v)} value {v!r} does not fit {dt.simpleString()}"
         )
 
     if isinstance(dt, (T.LongType, T.IntegerType)):
