@@ -17,7 +17,10 @@ from catalake.operators import aggregates as G
 from catalake.operators.joins import attach_parent, attach_summary, expand_children, lookup
 from catalake.plans import audits as A
 from catalake.plans import curated as C
+from catalake.plans import findings as N
 from catalake.plans import profiles as P
+from catalake.plans import releases as L
+from catalake.plans import search as X
 from catalake.plans.publish import CURATED_DATASETS, build_curated, publish_catalog, read_inputs
 from catalake.sources.snapshots import check_outputs
 from catalake.sources.tables import read_table, register_views, shared_scratch_root, write_table
@@ -270,6 +273,36 @@ def tag_frequency_report(spark: SparkSession, root: str) -> DataFrame:
     return P.tag_frequencies(read_table(spark, root, "tags"))
 
 
+def resource_tag_sets(spark: SparkSession, root: str) -> DataFrame:
+    """Per resource: its distinct tags as stored and its tag rows, exact copies counted once."""
+    return P.resource_tag_sets(read_table(spark, root, "resources"), read_table(spark, root, "tags"))
+
+
+# Reports for curators
+
+
+def resource_date_anomalies(spark: SparkSession, root: str) -> DataFrame:
+    """Resources removed before they were added, or dated earlier than one before them in their batch."""
+    return N.date_anomalies(read_table(spark, root, "resources"))
+
+
+def source_host_dependencies(spark: SparkSession, root: str) -> DataFrame:
+    """Per upstream host: its URLs, the resources that depend on it, and those that have no other host."""
+    return N.host_dependencies(read_table(spark, root, "resources"), read_table(spark, root, "input_sources"))
+
+
+def unusable_download_links(spark: SparkSession, root: str) -> DataFrame:
+    """Files whose download link lacks a part or is shared with other files."""
+    return N.unusable_links(C.resource_downloadlinks(*_args(spark, root)))
+
+
+def catalog_search_index(spark: SparkSession, root: str) -> DataFrame:
+    """The keyword index of the catalog, written to a fresh shared folder and read back."""
+    path = f"{shared_scratch_root(spark, 'search')}/index"
+    X.write_index(X.search_index(read_table(spark, root, "resources"), read_table(spark, root, "tags")), path)
+    return spark.read.parquet(path)
+
+
 # Curated audits and gates
 
 
@@ -326,6 +359,12 @@ def catalog_publish(spark: SparkSession, root: str) -> DataFrame:
     return publish_catalog(spark, root, out)
 
 
+def release_catalog_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish the download links of every release as a dataset of its own into a fresh shared folder."""
+    tables = read_inputs(spark, root, [*C.CURATED_INPUTS, "release_versions"])
+    return L.publish_releases(spark, tables, shared_scratch_root(spark, "releases"))
+
+
 def curated_outputs_check(spark: SparkSession, root: str) -> DataFrame:
     """Publish, then confirm each curated dataset exists with a non-zero byte size."""
     out = shared_scratch_root(spark, "publish")

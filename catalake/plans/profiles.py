@@ -104,3 +104,16 @@ def resource_source_summary(resources: DataFrame, sources: DataFrame) -> DataFra
         "latest_source_modified",
         F.coalesce(F.col("sourcetypes"), F.array().cast("array<string>")).alias("sourcetypes"),
     )
+
+
+def resource_tag_sets(resources: DataFrame, tags: DataFrame) -> DataFrame:
+    """Per resource row: its distinct tags as stored, and its tag rows with exact copies counted once.
+
+    Tags are sorted ascending with NULL kept and last; a resource without tag rows gets an empty list
+    and 0. Tags are aggregated per resource before they meet the resources.
+    """
+    rows = tags.where(F.col("resource_id").isNotNull()).distinct()
+    sets = rows.groupBy("resource_id").agg(distinct_sorted_values("tag").alias("tags"), F.count("*").alias("tag_rows"))
+    return resources.select(F.col("id").alias("resource_id")).join(sets, "resource_id", "left").select(
+        "resource_id", F.coalesce("tags", F.array().cast("array<string>")).alias("tags"), F.coalesce("tag_rows", F.lit(0)).cast("bigint").alias("tag_rows")
+    )

@@ -1,28 +1,28 @@
 """Gated publishing of the curated catalog, and the end-to-end refresh from a snapshot.
 
-``publish_catalog`` builds the three curated datasets once, measures all three grain gates on the
-cached results, and writes nothing unless every gate holds. ``refresh_catalog`` validates a
+``publish_catalog`` measures all three grain gates and writes the three curated datasets only if every
+gate holds. ``refresh_catalog`` validates a
 snapshot, exports all of its tables and publishes from the export.
 """
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from catalake.operators.checks import CheckFailed, require
 from catalake.plans import curated as C
 from catalake.sources.snapshots import REQUIRED_TABLES, check_outputs, check_snapshots, export_database
-from catalake.sources.tables import read_table, require_datasets, write_table
+from catalake.sources.tables import read_table, remove_own_folder, require_datasets, shared_scratch_root, write_table
 
 CURATED_DATASETS = ["resource_full", "resource_downloadlinks", "resource_metadata"]
 
 
 class GateFailed(CheckFailed):
-    """A publish gate did not hold; nothing was written."""
+    """A publish gate did not hold; nothing was published."""
 
 
 def build_curated(tables: Mapping[str, DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -40,44 +40,68 @@ def read_inputs(spark: SparkSession, root: str, names: Sequence[str] = C.CURATED
 
 def _gate(row: Row, number: int, what: str, left: str, right: str) -> int:
     if not row["passed"]:
-        raise GateFailed(f"gate {number} failed: {what} ({left}={row[left]}, {right}={row[right]}); nothing was written")
+        raise GateFailed(f"gate {number} failed: {what} ({left}={row[left]}, {right}={row[right]}); nothing was published")
     return int(row[left])
 
 
+def _metadata_gate(meta: DataFrame) -> int:
+    return _gate(C.gate_metadata_grain(meta).first(), 1, "resource_metadata must hold one row per resource_id", "total_rows", "distinct_keys")
+
+
+def _links_gate(links: DataFrame) -> int:
+    return _gate(C.gate_downloadlinks_grain(links).first(), 2, "resource_downloadlinks must hold one row per rdatapath_id", "total_rows", "distinct_keys")
+
+
+def _full_gate(full: DataFrame, links: DataFrame) -> int:
+    return _gate(C.gate_full_rowcount(full, links).first(), 3, "resource_full must have as many rows as resource_downloadlinks", "left_rows", "right_rows")
+
+
+def check_gates(meta: DataFrame, links: DataFrame, full: DataFrame) -> None:
+    """Raise :class:`GateFailed` for the first gate that doesn't hold. Only ids and row counts are read."""
+    _metadata_gate(meta)
+    _links_gate(links)
+    _full_gate(full, links)
+
+
+def write_checked(tables: Mapping[str, DataFrame], write: Callable[[DataFrame, str], DataFrame]) -> dict[str, int]:
+    """Build the curated datasets, hand each to ``write`` and check the gates on what that returns.
+
+    ``write`` takes a dataset and its name, writes it somewhere readers don't look yet, and returns it
+    as read from there. So each dataset is built once and none is cached: gates read the ids from the
+    files, and ``resource_full`` takes the metadata from there. The two that don't need each other are
+    written side by side. The first failed gate ends the work. Returns the row counts.
+    """
+    args = (tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
+    first = {"resource_metadata": C.resource_metadata(*args), "resource_downloadlinks": C.resource_downloadlinks(*args)}
+    with ThreadPoolExecutor(len(first)) as pool:
+        meta, links = pool.map(write, first.values(), first)
+    n_meta, n_links = _metadata_gate(meta), _links_gate(links)
+    full = write(C.resource_full_over(meta, *args), "resource_full")
+    n_full = _full_gate(full, links)
+    return {"resource_full": n_full, "resource_downloadlinks": n_links, "resource_metadata": n_meta}
+
+
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     """Build, gate and write the curated datasets from in-memory tables; returns ``(dataset, rows)``.
 
-    Each dataset is computed once and persisted, so the gates, the ``resource_full`` join and
-    the writes share that computation; a lost executor only costs a recomputation from the
-    inputs. Gates are checked in order and stop at the first failure, before any
-    write. Writes replace older datasets of the same names and are verified afterwards.
+    Datasets are written to scratch space and checked there. Only if all gates hold are they copied to
+    ``out``, replacing older ones of the same names, and verified. The copies end at different times, so
+    readers who need datasets of one publish together use a ``VersionedCatalog``.
     """
-    args = (tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
-    meta = C.resource_metadata(*args).persist(StorageLevel.MEMORY_AND_DISK)
-    links = C.resource_downloadlinks(*args).persist(StorageLevel.MEMORY_AND_DISK)
-    full = None
+    staging = shared_scratch_root(spark, "staging")
+
+    def staged(df: DataFrame, name: str) -> DataFrame:
+        write_table(df, staging, name)
+        return read_table(spark, staging, name)
+
     try:
-        # Both grain gates are measured in one job, which fills both caches side by side.
-        grains = (
-            C.gate_metadata_grain(meta).select(F.lit(1).alias("gate"), "*")
-            .unionByName(C.gate_downloadlinks_grain(links).select(F.lit(2).alias("gate"), "*"))
-            .collect()
-        )
-        by_gate = {r["gate"]: r for r in grains}
-        n_meta = _gate(by_gate[1], 1, "resource_metadata must hold one row per resource_id", "total_rows", "distinct_keys")
-        n_links = _gate(by_gate[2], 2, "resource_downloadlinks must hold one row per rdatapath_id", "total_rows", "distinct_keys")
-        full = C.resource_full_over(meta, *args).persist(StorageLevel.MEMORY_AND_DISK)
-        n_full = _gate(C.gate_full_rowcount(full, links).first(), 3, "resource_full must have as many rows as resource_downloadlinks", "left_rows", "right_rows")
-        write_table(full, out, "resource_full")
-        write_table(links, out, "resource_downloadlinks")
-        write_table(meta, out, "resource_metadata")
+        counts = write_checked(tables, staged)
+        with ThreadPoolExecutor(len(CURATED_DATASETS)) as pool:
+            list(pool.map(lambda name: write_table(read_table(spark, staging, name), out, name), CURATED_DATASETS))
     finally:
-        for df in (meta, links, full):
-            if df is not None:
-                df.unpersist()
+        remove_own_folder(spark, staging)
     require(check_outputs(spark, out, CURATED_DATASETS), f"curated outputs under {out}")
-    counts = [("resource_full", n_full), ("resource_downloadlinks", n_links), ("resource_metadata", n_meta)]
-    return spark.createDataFrame(counts, "dataset string, rows bigint")
+    return spark.createDataFrame(list(counts.items()), "dataset string, rows bigint")
 
 
 def publish_catalog(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:

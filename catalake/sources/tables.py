@@ -37,7 +37,12 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
     if not path_exists(spark, path):
         raise MissingDatasets(f"dataset {name!r} not found at {path}")
     folder, _, file = path.rpartition("/")
-    return spark.read.parquet(f"{folder}/{_PATTERN_SIGNS.sub(r'\\\g<0>', file)}")
+    return spark.read.parquet(f"{folder}/{escaped(file)}")
+
+
+def escaped(path: str) -> str:
+    """The path with signs escaped that Spark's readers would take for a pattern."""
+    return _PATTERN_SIGNS.sub(r"\\\g<0>", path)
 
 
 def write_table(df: DataFrame, root: str, name: str) -> str:
@@ -94,6 +99,40 @@ def data_bytes(spark: SparkSession, path: str) -> int | None:
     return total
 
 
+def file_names(spark: SparkSession, folder: str) -> list[str]:
+    """Sorted names of what lies directly in ``folder``; none if it doesn't exist."""
+    fs, hpath = _jvm_path(spark, folder)
+    return sorted(s.getPath().getName() for s in fs.listStatus(hpath)) if fs.exists(hpath) else []
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The whole of a small text file."""
+    fs, hpath = _jvm_path(spark, path)
+    stream = fs.open(hpath)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a new small text file that readers find complete or not at all."""
+    fs, hpath = _jvm_path(spark, path)
+    _, draft = _jvm_path(spark, f"{path}.{uuid.uuid4().hex}.draft")
+    stream = fs.create(draft, False)
+    stream.write(bytearray(text.encode()))
+    stream.close()
+    if fs.exists(hpath) or not fs.rename(draft, hpath):
+        fs.delete(draft, False)
+        raise FileExistsError(f"{path} was written by someone else")
+
+
+def remove_own_folder(spark: SparkSession, folder: str) -> None:
+    """Remove a folder that the caller made in this run; one that was never written is fine."""
+    fs, hpath = _jvm_path(spark, folder)
+    fs.delete(hpath, True)
+
+
 INVENTORY_SCHEMA = T.StructType(
     [
         T.StructField("root", T.StringType()),
@@ -146,6 +185,17 @@ def shared_scratch_root(spark: SparkSession, label: str) -> str:
     return folder
 
 
+def stored(df: DataFrame, label: str) -> DataFrame:
+    """``df`` as written to and read from a new folder under ``spark.checkpoint.dir``.
+
+    That computes it once, keeps results like partition numbers as they are, and cuts its lineage: a
+    lost executor costs only work done since.
+    """
+    path = f"{shared_scratch_root(df.sparkSession, label)}/table"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def local_path(path: str) -> str:
     """Local file-system form of a ``file:`` URI or plain path (for libraries that need one)."""
     if path.startswith("file://"):
