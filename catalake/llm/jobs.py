@@ -12,7 +12,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalake.llm import archives, byte_bpe, exact_copies, language, mixing, near_copies, near_vectors, personal_data, repeated_passages, token_files
+from catalake.llm import archives, byte_bpe, exact_copies, fill_in_middle, language, mixing, near_copies, near_vectors, personal_data, repeated_passages, token_files
 from catalake.sources.tables import read_table, shared_scratch_root
 
 WORD_BPE, WORD_BPE_END = "word_bpe_49k.json", 2
@@ -92,3 +92,11 @@ def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizers: str | None =
     encoded = byte_bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
     decoded = byte_bpe.with_ids_digest(byte_bpe.decode(encoded, ranks))
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
+
+
+def middle_filling_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Rearrange the documents for filling in the middle and restore them again: per document its
+    units, its form, the sizes of its parts and digests of the output and of the restored text."""
+    arranged = fill_in_middle.fill_in_middle(read_table(spark, root, "documents").select("doc_id", "text")).drop("text")
+    back = fill_in_middle.restore(arranged)
+    return back.select("doc_id", "n", "form", "prefix_chars", "middle_chars", F.sha2("output", 256).alias("output_sha256"), F.sha2("restored", 256).alias("restored_sha256"))
