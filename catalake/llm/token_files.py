@@ -67,9 +67,13 @@ class WordCachingEncoder:
         from tokenizers import Tokenizer
 
         with open(tokenizer_path, encoding="utf-8") as f:
-            self.pattern = regex.compile(json.load(f)["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+            described = json.load(f)
+        self.pattern = regex.compile(described["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         self.tokenizer = Tokenizer.from_file(tokenizer_path)
         self.tokenizer.encode_special_tokens = True
+        vocabulary, suffix = self.tokenizer.get_vocab(), described["model"]["end_of_word_suffix"]
+        self.ends_word = np.zeros(max(vocabulary.values()) + 1, bool)
+        self.ends_word[[i for token, i in vocabulary.items() if token.endswith(suffix)]] = True
         self.words, self.pieces = _Recent(cached_words), _Recent(cached_words // 2)
         self.end = [] if end_id is None else [end_id]
 
@@ -96,12 +100,11 @@ class WordCachingEncoder:
         return [b"".join(map(self.pieces.new.__getitem__, pieces)) for pieces in split]
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
-        """Encode many pieces as one text, which costs less than a call each, and cut at the borders."""
-        for at in range(0, len(pieces), 200):
-            some = pieces[at : at + 200]
-            encoded = self.tokenizer.encode(" ".join(some), add_special_tokens=False)
-            ids, starts = np.array(encoded.ids, "<u4"), np.array([start for start, _ in encoded.offsets], np.int64)
-            cuts = np.searchsorted(starts, np.cumsum([len(p) + 1 for p in some])).tolist()
+        """Encode many pieces as one text, which costs less than a call each, and cut where words end."""
+        groups = [pieces[at : at + 200] for at in range(0, len(pieces), 200)]
+        for encoded in self.tokenizer.encode_batch_fast([" ".join(some) for some in groups], add_special_tokens=False):
+            ids = np.array(encoded.ids, "<u4")
+            cuts = (np.flatnonzero(self.ends_word[ids]) + 1).tolist()
             yield from (ids[a:b].tobytes() for a, b in zip([0, *cuts], cuts))
 
 
