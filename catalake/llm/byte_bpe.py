@@ -129,46 +129,52 @@ def _shared(docs: DataFrame, ranks_path: str) -> str:
     return os.path.basename(ranks_path)
 
 
+def _encoded(batches: Iterator[pa.RecordBatch], file: str, text_col: str, ids_col: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(file)
+    for batch in batches:
+        texts = batch.column(batch.schema.get_field_index(text_col))
+        for at in range(0, batch.num_rows, 500):
+            ids = [encoder.encode(t or "") for t in texts.slice(at, 500).to_pylist()]
+            ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
+            column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
+            part = batch.slice(at, 500)
+            yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*batch.schema.names, ids_col])
+
+
+def _decoded(batches: Iterator[pa.RecordBatch], file: str, ids_col: str, bytes_col: str) -> Iterator[pa.RecordBatch]:
+    encoder = _encoder(file)
+    for batch in batches:
+        for at in range(0, batch.num_rows, 500):
+            part = batch.slice(at, 500)
+            rows = part.column(part.schema.get_field_index(ids_col))
+            texts = [b"" if ids is None else encoder.decode(ids.values.to_numpy(zero_copy_only=False)) for ids in (r if r.is_valid else None for r in rows)]
+            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, bytes_col])
+
+
+def _digested(batches: Iterator[pa.RecordBatch], ids_col: str) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        column = batch.column(batch.schema.get_field_index(ids_col))
+        digests = [hashlib.sha256(r.values.to_numpy(zero_copy_only=False).astype("<u4") if r.is_valid else b"").hexdigest() for r in column]
+        sizes = pc.fill_null(pc.list_value_length(column), 0).cast(pa.int64())
+        yield pa.RecordBatch.from_arrays([*batch.columns, sizes, pa.array(digests, pa.string())], names=[*batch.schema.names, "n_tokens", "ids_sha256"])
+
+
 def encode(docs: DataFrame, ranks_path: str, text_col: str = "text", ids_col: str = "ids") -> DataFrame:
     """Add ``ids_col``, the token ids of each whole text; a null or empty text has none.
 
     ``ranks_path`` is a .tiktoken file of merge ranks; it is sent to the executors once. A column
     of that name is replaced. Strings of special tokens are ordinary text.
     """
-    file = _shared(docs, ranks_path)
-    kept = docs.drop(ids_col)
+    file, kept = _shared(docs, ranks_path), docs.drop(ids_col)
     schema = kept.select("*", F.lit(None).cast("array<int>").alias(ids_col)).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(file)
-        for batch in batches:
-            texts = batch.column(batch.schema.get_field_index(text_col))
-            for at in range(0, batch.num_rows, 500):
-                ids = [encoder.encode(t or "") for t in texts.slice(at, 500).to_pylist()]
-                ends = np.cumsum([0, *map(len, ids)]).astype(np.int32)
-                column = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(ids).astype(np.int32)))
-                part = batch.slice(at, 500)
-                yield pa.RecordBatch.from_arrays([*part.columns, column], names=[*batch.schema.names, ids_col])
-
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(lambda batches: _encoded(batches, file, text_col, ids_col), schema)
 
 
 def decode(docs: DataFrame, ranks_path: str, ids_col: str = "ids", bytes_col: str = "decoded") -> DataFrame:
     """Add ``bytes_col``, the bytes that the ids in ``ids_col`` stand for; null ids give no bytes."""
-    file = _shared(docs, ranks_path)
-    kept = docs.drop(bytes_col)
+    file, kept = _shared(docs, ranks_path), docs.drop(bytes_col)
     schema = kept.select("*", F.lit(None).cast("binary").alias(bytes_col)).schema
-
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = _encoder(file)
-        for batch in batches:
-            for at in range(0, batch.num_rows, 500):
-                part = batch.slice(at, 500)
-                rows = part.column(part.schema.get_field_index(ids_col))
-                texts = [b"" if ids is None else encoder.decode(ids.values.to_numpy(zero_copy_only=False)) for ids in (r if r.is_valid else None for r in rows)]
-                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.binary())], names=[*part.schema.names, bytes_col])
-
-    return kept.mapInArrow(run, schema)
+    return kept.mapInArrow(lambda batches: _decoded(batches, file, ids_col, bytes_col), schema)
 
 
 def with_ids_digest(docs: DataFrame, ids_col: str = "ids") -> DataFrame:
@@ -176,12 +182,21 @@ def with_ids_digest(docs: DataFrame, ids_col: str = "ids") -> DataFrame:
     32-bit integers."""
     kept = docs.drop("n_tokens", "ids_sha256")
     schema = kept.select("*", F.lit(0).cast("long").alias("n_tokens"), F.lit("").alias("ids_sha256")).schema
+    return kept.mapInArrow(lambda batches: _digested(batches, ids_col), schema)
+
+
+def round_trip(docs: DataFrame, ranks_path: str, text_col: str = "text") -> DataFrame:
+    """Replace the text by its ``ids``, the bytes ``decoded`` from them, ``n_tokens`` and ``ids_sha256``.
+
+    The same as :func:`encode`, :func:`decode` and :func:`with_ids_digest` one after the other, but in
+    one pass. That needs one Python process per task instead of three, each with an encoder.
+    """
+    file, kept = _shared(docs, ranks_path), docs.drop("ids", "decoded", "n_tokens", "ids_sha256")
+    added = [F.lit(None).cast(kind).alias(name) for name, kind in (("ids", "array<int>"), ("decoded", "binary"), ("n_tokens", "long"), ("ids_sha256", "string"))]
+    schema = kept.drop(text_col).select("*", *added).schema
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            column = batch.column(batch.schema.get_field_index(ids_col))
-            digests = [hashlib.sha256(r.values.to_numpy(zero_copy_only=False).astype("<u4") if r.is_valid else b"").hexdigest() for r in column]
-            sizes = pc.fill_null(pc.list_value_length(column), 0).cast(pa.int64())
-            yield pa.RecordBatch.from_arrays([*batch.columns, sizes, pa.array(digests, pa.string())], names=[*batch.schema.names, "n_tokens", "ids_sha256"])
+        for batch in _digested(_decoded(_encoded(batches, file, text_col, "ids"), file, "ids", "decoded"), "ids"):
+            yield batch.select(schema.names)
 
     return kept.mapInArrow(run, schema)

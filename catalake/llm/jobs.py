@@ -89,8 +89,7 @@ def byte_bpe_round_trip(spark: SparkSession, root: str, tokenizers: str | None =
     """Encode the documents by byte-level BPE and decode the ids again: per document the number of
     ids and digests of the ids and of the decoded bytes."""
     ranks = _tokenizer(BYTE_BPE, tokenizers)
-    encoded = byte_bpe.encode(read_table(spark, root, "documents").select("doc_id", "text"), ranks).drop("text")
-    decoded = byte_bpe.with_ids_digest(byte_bpe.decode(encoded, ranks))
+    decoded = byte_bpe.round_trip(read_table(spark, root, "documents").select("doc_id", "text"), ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))
 
 

@@ -173,16 +173,16 @@ def has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
 
-def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", id_col: str = "doc_id", sample_docs: int = SAMPLE_DOCS) -> CrossParser:
+def learn(labelled: DataFrame, lang_col: str = "lang", text_col: str = "text", sample_docs: int = SAMPLE_DOCS) -> CrossParser:
     """Learn the languages in ``lang_col`` from about as much text of each as ``sample_docs`` pieces hold.
 
     Every labelled document with a letter can take part, whatever its length, and each language has
-    one at least. Which are picked depends on a hash of the row, so the same rows give the same parser.
+    one at least. Which are picked depends on a hash of the text, so the same texts give the same parser.
     The sample is all that reaches Spark's driver, whatever the size of the table.
     """
-    usable = labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"), F.col(f"`{id_col}`").alias("id"))
+    usable = labelled.select(F.col(f"`{lang_col}`").alias("lang"), F.col(f"`{text_col}`").alias("text"))
     usable = usable.where(F.col("lang").isNotNull() & has_letter(F.col("text")))
-    usable = usable.withColumn("chance", F.pmod(F.xxhash64("id", "text"), F.lit(1 << 30)) / float(1 << 30))
+    usable = usable.withColumn("chance", F.pmod(F.xxhash64("text"), F.lit(1 << 30)) / float(1 << 30))
     sizes = usable.groupBy(F.col("lang").alias("of_lang")).agg(F.sum(F.least(F.char_length("text"), F.lit(PIECE_CHARS))).alias("chars"), F.min("chance").alias("least"))
     # One row per language, each of which has its sample in memory below: few enough to broadcast.
     picked = usable.join(F.broadcast(sizes), usable.lang == sizes.of_lang)

@@ -14,7 +14,11 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from catalake.llm.scratch import Scratch
+
 EVENNESS = 0.5
+LARGEST_DRAWN_RATE = 1_000
+"""Above this mean, a count hardly strays from it: it is the mean, rounded up or down by the draw."""
 SEED = 17
 
 
@@ -65,13 +69,18 @@ def mix(docs: DataFrame, weights: Mapping[str | None, float] | None = None, sour
     Returns the columns of ``docs`` and ``copy`` (0, 1, ...), which replaces a column of that name.
     A document's count depends on its id, its text and the seed; rows that repeat both draw the same
     count. A copy's place depends on a hash as well: it decides the task that gets the copy and the
-    order within it, so no source and no long run of copies stays together.
+    order within it, so no source and no long run of copies stays together. A tiny source beside huge
+    ones is repeated as often as its share asks for, which may be many thousand times.
     """
     kept = docs.drop("copy")
-    rates = source_rates(docs, weights, source_col, text_col, evenness).select("of_source", poisson_steps(F.col("rate")).alias("steps"))
+    # Stored, so that Spark knows how small the table of sources is and doesn't shuffle documents to it.
+    rates = source_rates(docs, weights, source_col, text_col, evenness)
+    steps = F.when(F.col("rate") <= LARGEST_DRAWN_RATE, poisson_steps(F.least("rate", F.lit(float(LARGEST_DRAWN_RATE)))))
+    rates = Scratch(docs.sparkSession, "rates").stored(rates.select(F.col("of_source").alias("__of_source"), F.col("rate").alias("__rate"), steps.alias("__steps")), "rates")
     key = [F.col(f"`{id_col}`"), F.col(f"`{text_col}`")]
-    drawn = kept.withColumn("__draw", uniform(*key, seed=seed)).join(rates, F.col(f"`{source_col}`").eqNullSafe(F.col("of_source")))
-    count = F.size(F.filter("steps", lambda chance: chance <= F.col("__draw")))
+    drawn = kept.withColumn("__draw", uniform(*key, seed=seed)).join(rates, F.col(f"`{source_col}`").eqNullSafe(F.col("__of_source")))
+    passed = F.size(F.filter("__steps", lambda chance: chance <= F.col("__draw")))
+    count = F.when(F.col("__steps").isNotNull(), passed).otherwise(F.floor(F.col("__rate") + F.col("__draw")).cast("int"))
     copies = drawn.withColumn("__n", count).where("__n > 0").withColumn("copy", F.explode(F.sequence(F.lit(0), F.col("__n") - 1)))
     placed = copies.withColumn("__place", F.xxhash64(F.lit(seed + 1), *key, "copy"))
     return placed.repartition("__place").sortWithinPartitions("__place").select(*[F.col(f"`{c}`") for c in kept.columns], "copy")

@@ -1,8 +1,10 @@
 """Languages, personal data, mixing and the whole pipeline."""
 
 import hashlib
+import math
 import os
 import re
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
@@ -163,3 +165,37 @@ def test_pipeline_of_an_empty_table(spark, scratch):
     assert "TOKENIZER_DIR" in os.environ
     spark.createDataFrame([], SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     assert corpus_pipeline.run(spark, scratch).count() == 0
+
+
+def plain_count(mean, draw):
+    """The inverse of the Poisson distribution by adding up its terms."""
+    count, term = 0, math.exp(-mean)
+    total = term
+    while total <= draw:
+        count += 1
+        term *= mean / count
+        total += term
+    return count
+
+
+def test_mixed_counts_equal_a_plain_inversion(spark):
+    texts = [(i, "x" * (1 + i % 50) if i % 9 else None) for i in range(600)]
+    docs = documents(spark, [*texts, (7, "again"), (7, "again")]).withColumn("steps", F.lit("kept")).withColumn("of_source", F.lit("kept"))
+    rates = {r.of_source: r.rate for r in mixing.source_rates(docs, {"s0": 5, "s1": 1}).collect()}
+    draws = docs.select("doc_id", "text", "source", mixing.uniform("doc_id", "text", seed=mixing.SEED).alias("draw")).collect()
+    expected = Counter()
+    for r in draws:
+        expected[r.doc_id, r.text] += plain_count(rates[r.source], r.draw)
+    mixed = mixing.mix(docs, {"s0": 5, "s1": 1}).collect()
+    assert Counter((r.doc_id, r.text) for r in mixed) == +expected and {r.steps for r in mixed} == {r.of_source for r in mixed} == {"kept"}
+
+
+def test_a_tiny_source_beside_a_huge_one(spark):
+    docs = spark.createDataFrame([(1, "ten signs.", "tiny"), (2, "long " * 1_000_000, "huge")], "doc_id BIGINT, text STRING, source STRING")
+    counts = {r.source: r["count"] for r in mixing.mix(docs, {"tiny": 1, "huge": 1}).groupBy("source").count().collect()}
+    assert counts["tiny"] in (250_000, 250_001)
+
+
+def test_documents_are_not_shuffled_by_source(spark):
+    plan = mixing.mix(documents(spark, ["a", "b", "c"]))._jdf.queryExecution().sparkPlan().toString()
+    assert "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
