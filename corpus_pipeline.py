@@ -45,8 +45,7 @@ def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The token ids of each document with their number and digest, and the digest of the bytes that
     they decode to. The ranks come from the folder that TOKENIZER_DIR names."""
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], BYTE_BPE)
-    encoded = byte_bpe.encode(docs.select("doc_id", "lang", "source", "text"), ranks).drop("text")
-    decoded = byte_bpe.with_ids_digest(byte_bpe.decode(encoded, ranks))
+    decoded = byte_bpe.round_trip(docs.select("doc_id", "lang", "source", "text"), ranks)
     return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"), "lang", "source", "ids")
 
 
