@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from catalake.operators.checks import CheckFailed
 from catalake.operators.joins import encoded_key
 from catalake.plans.curated import resource_downloadlinks
-from catalake.sources.tables import data_bytes, read_table, write_table
+from catalake.sources.tables import holds_data, read_table, write_table
 
 LINKS_FOLDER = "release_links"
 
@@ -46,7 +46,7 @@ def publish_releases(spark: SparkSession, tables: Mapping[str, DataFrame], out:
     for number in range(len(names)):
         if number not in files:
             spark.createDataFrame([], links.schema).write.mode("overwrite").parquet(f"{root}/release_no={number}")
-    failed = [name for number, name in enumerate(names) if not data_bytes(spark, f"{root}/release_no={number}")]
+    failed = [name for number, name in enumerate(names) if not holds_data(spark, f"{root}/release_no={number}")]
     if failed:
         raise CheckFailed(f"releases without a written dataset under {root}: {', '.join(failed)}")
 

@@ -68,7 +68,7 @@ class VersionedCatalog:
         key = ROW_IDS[name]
         T.write_table(df.repartitionByRange(key).sortWithinPartitions(key), f"{self.root}/{folder}", name)
         files = [f"{folder}/{name}.parquet/{f}" for f in T.file_names(self.spark, f"{self.root}/{folder}/{name}.parquet") if f.startswith("part-")]
-        if not files or not T.data_bytes(self.spark, f"{self.root}/{folder}/{name}.parquet"):
+        if not files or not T.holds_data(self.spark, f"{self.root}/{folder}/{name}.parquet"):
             raise OSError(f"{name} was not written under {self.root}/{folder}")
         return files
 

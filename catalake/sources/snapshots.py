@@ -21,7 +21,7 @@ from pyspark.sql import types as T
 from catalake.functions.columns import declared_type_column
 from catalake.operators.checks import CheckFailed, require
 from catalake.sources import sqlite as sq
-from catalake.sources.tables import dataset_inventory, dataset_path, write_table
+from catalake.sources.tables import dataset_path, holds_data, write_table
 
 # The tables every catalog snapshot must contain.
 REQUIRED_TABLES = [
@@ -181,12 +181,9 @@ def export_tables(
 
 def check_outputs(spark: SparkSession, root: str, names: Sequence[str]) -> DataFrame:
     """Per dataset under ``root``: exists, has data bytes above zero, passed."""
-    inv = dataset_inventory(spark, [(root, n) for n in names])
-    return inv.select(
-        F.col("name").alias("dataset"),
-        F.col("exists"),
-        F.coalesce(F.col("bytes") > 0, F.lit(False)).alias("nonempty"),
-    ).withColumn("passed", F.col("exists") & F.col("nonempty"))
+    found = [(n, holds_data(spark, dataset_path(root, n))) for n in names]
+    rows = [(n, data is not None, bool(data), bool(data)) for n, data in found]
+    return spark.createDataFrame(rows, "dataset string, exists boolean, nonempty boolean, passed boolean")
 
 
 def export_database(spark: SparkSession, path: str, root: str, partitions: int | None = None) -> DataFrame:

@@ -22,7 +22,21 @@ from collections.abc import Iterator, Sequence
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
-from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
+from pyspark.sql.datasource import (
+    DataSource,
+    DataSourceReader,
+    EqualTo,
+    Filter,
+    GreaterThan,
+    GreaterThanOrEqual,
+    In,
+    InputPartition,
+    IsNotNull,
+    IsNull,
+    LessThan,
+    LessThanOrEqual,
+    Not,
+)
 
 from catalake.functions.columns import spark_type_for_declared
 
@@ -193,22 +207,41 @@ def _partitions(path: str, table: str, column_names: Sequence[str], wanted: int
         alias = rowid_alias(conn, table, column_names)
         if alias is None:
             return None, [RowidRange(0, None, None)]
-        low, high = conn.execute(f"SELECT min({alias}), max({alias}) FROM {quote_identifier(table)}").fetchone()
-        rows = None if wanted or low is None else conn.execute(f"SELECT count(*) FROM {quote_identifier(table)}").fetchone()[0]
-    if low is None:
-        return alias, [RowidRange(0, 0, -1)]
-    span = high - low + 1
-    # Sized by the real row count, so sparse rowids do not produce a flood of empty ranges.
-    n = wanted if wanted else math.ceil(rows / rows_per_partition)
-    n = max(1, min(n, span))
-    step = math.ceil(span / n)
-    parts = []
-    for i in range(n):
-        lo = low + i * step
-        if lo > high:
-            break
-        parts.append(RowidRange(i, lo, min(high, lo + step - 1)))
-    return alias, parts
+        source = quote_identifier(table)
+        rows, last = conn.execute(f"SELECT count(*), max({alias}) FROM {source}").fetchone()
+        if not rows:
+            return alias, [RowidRange(0, 0, -1)]
+        # Every range begins at a rowid that exists and holds as many rows, however far apart rowids are.
+        size = math.ceil(rows / min(rows, wanted or math.ceil(rows / rows_per_partition)))
+        numbered = f"SELECT {alias} AS place, row_number() OVER (ORDER BY {alias}) - 1 AS i FROM {source}"
+        starts = [place for (place,) in conn.execute(f"SELECT place FROM ({numbered}) WHERE i % {size} = 0 ORDER BY place")]
+    ends = [start - 1 for start in starts[1:]] + [last]
+    return alias, [RowidRange(i, *ends_at) for i, ends_at in enumerate(zip(starts, ends, strict=True))]
+
+
+_COMPARISONS = {EqualTo: "=", GreaterThan: ">", GreaterThanOrEqual: ">=", LessThan: "<", LessThanOrEqual: "<="}
+
+
+def filter_condition(f: Filter, schema: T.StructType) -> tuple[str, list] | None:
+    """SQL and parameters that keep at least the rows that pass the filter; None if there is none.
+
+    Only numbers and text compare alike in SQLite and Spark, so filters on other columns stay with Spark.
+    """
+    if isinstance(f, Not):
+        return None
+    types = {field.name: field.dataType for field in schema.fields}
+    if len(f.attribute) != 1 or f.attribute[0] not in types:
+        return None
+    column = quote_identifier(f.attribute[0])
+    if isinstance(f, (IsNull, IsNotNull)):
+        return f"{column} IS {'NOT ' * isinstance(f, IsNotNull)}NULL", []
+    if not isinstance(types[f.attribute[0]], (T.LongType, T.IntegerType, T.DoubleType, T.StringType)):
+        return None
+    if type(f) in _COMPARISONS:
+        return f"{column} {_COMPARISONS[type(f)]} ? COLLATE BINARY", [f.value]
+    if isinstance(f, In) and 0 < len(f.value) <= 500:
+        return f"{column} COLLATE BINARY IN ({', '.join('?' * len(f.value))})", list(f.value)
+    return None
 
 
 class SQLiteReader(DataSourceReader):
@@ -228,15 +261,18 @@ class SQLiteReader(DataSourceReader):
             absent = [f.name for f in schema.fields if f.name not in self.declared]
             if absent:
                 raise ValueError(f"table {self.table!r} has no column(s): {', '.join(absent)}")
+        self.conditions: list[tuple[str, list]] = []
         self.alias, self.ranges = _partitions(self.path, self.table, list(self.declared), self.wanted, self.rows_per_partition)
 
     def partitions(self) -> Sequence[InputPartition]:
         return self.ranges
 
-    def _where(self, partition: RowidRange) -> tuple[str, tuple]:
-        if partition.low is None or self.alias is None:
-            return "", ()
-        return f" WHERE {self.alias} BETWEEN ? AND ?", (partition.low, partition.high)
+    def _where(self, partition: RowidRange) -> tuple[str, list]:
+        conditions = list(self.conditions)
+        if partition.low is not None and self.alias is not None:
+            conditions.append((f"{self.alias} BETWEEN ? AND ?", [partition.low, partition.high]))
+        where = " AND ".join(sql for sql, _ in conditions)
+        return where and f" WHERE {where}", [value for _, values in conditions for value in values]
 
     def read(self, partition: RowidRange) -> Iterator[pa.RecordBatch]:
         if self.mode == "violations":
@@ -291,6 +327,17 @@ class SQLiteReader(DataSourceReader):
                 yield (c, bad[i], first[i])
 
 
+class FilteringSQLiteReader(SQLiteReader):
+    """A reader that leaves out rows inside SQLite. Values in those rows are not checked."""
+
+    def pushFilters(self, filters: list[Filter]) -> Iterator[Filter]:
+        for f in filters:
+            condition = filter_condition(f, self.schema)
+            if condition:
+                self.conditions.append(condition)
+            yield f  # Spark applies every filter again, which costs little on the rows that are left
+
+
 class SQLiteDataSource(DataSource):
     """``spark.read.format("catalake_sqlite")`` with options ``path``, ``table`` and optionally
     ``partitions``, ``rowsPerPartition`` and ``mode`` (``rows`` or ``violations``)."""
@@ -305,7 +352,8 @@ class SQLiteDataSource(DataSource):
         return infer_schema(self.options["path"], self.options["table"])
 
     def reader(self, schema: T.StructType) -> DataSourceReader:
-        return SQLiteReader(dict(self.options), schema)
+        pushes = self.options.get("pushFilters") == "true" and self.options.get("mode", "rows") == "rows"
+        return (FilteringSQLiteReader if pushes else SQLiteReader)(dict(self.options), schema)
 
 
 _REGISTERED: set[int] = set()
@@ -339,10 +387,14 @@ def read_sqlite(
 
     Types follow the declared column types unless ``schema`` is given, in which case only its
     columns are read, in its order and with its types. ``partitions`` fixes the number of rowid
-    ranges; by default one range per ``ROWS_PER_PARTITION`` rowids.
+    ranges; by default there is one per ``ROWS_PER_PARTITION`` rows. With the Spark setting
+    ``spark.sql.python.filterPushdown.enabled``, SQLite itself leaves out rows that filters on numbers,
+    text or NULLs exclude.
     """
     register(spark)
     reader = spark.read.format(FORMAT_NAME).option("path", str(path)).option("table", table)
+    # Spark refuses a source that takes filters unless this setting is on.
+    reader = reader.option("pushFilters", spark.conf.get("spark.sql.python.filterPushdown.enabled", "false"))
     if partitions:
         reader = reader.option("partitions", str(int(partitions)))
     if schema is not None:

@@ -99,6 +99,25 @@ def data_bytes(spark: SparkSession, path: str) -> int | None:
     return total
 
 
+def holds_data(spark: SparkSession, path: str) -> bool | None:
+    """Whether any data file at ``path`` has bytes; ``None`` when nothing exists there.
+
+    The same files count as in :func:`data_bytes`, but the search ends at the first one with bytes, so
+    a dataset of many thousand files takes no longer than a small one.
+    """
+    fs, hpath = _jvm_path(spark, path)
+    if not fs.exists(hpath):
+        return None
+    if not fs.getFileStatus(hpath).isDirectory():
+        return fs.getFileStatus(hpath).getLen() > 0
+    files = fs.listFiles(hpath, True)
+    while files.hasNext():
+        f = files.next()
+        if f.getLen() > 0 and not f.getPath().getName().startswith(("_", ".")):
+            return True
+    return False
+
+
 def file_names(spark: SparkSession, folder: str) -> list[str]:
     """Sorted names of what lies directly in ``folder``; none if it doesn't exist."""
     fs, hpath = _jvm_path(spark, folder)

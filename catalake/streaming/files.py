@@ -7,7 +7,8 @@ checkpoint make a restart resume from the last completed batch without losing or
 ``stream_class_sets`` keeps each resource's class set and file count in Spark's state store. Every
 micro-batch emits only the resources it changed; they are written to a changelog partitioned by
 batch id (rewriting a replayed batch replaces its own partition), and the current state is the
-latest changelog row per resource.
+latest changelog row per resource. Every so many batches the state is written out whole; readers begin
+with the latest such state, so reading costs as much as the state and not as much as its history.
 """
 
 from __future__ import annotations
@@ -18,6 +19,11 @@ from pyspark.sql import types as T
 
 from catalake.operators.aggregates import distinct_sorted_values
 from catalake.plans.curated import resource_downloadlinks
+from catalake.sources.tables import file_names, path_exists
+
+COMPACT_EVERY = 20
+STATES = "_states"
+"""The folder of whole states in a changelog; Spark's readers pass over names with an underscore."""
 
 FILE_SCHEMA = T.StructType(
     [
@@ -89,8 +95,11 @@ def class_set_updates(files: DataFrame) -> DataFrame:
     )
 
 
-def stream_class_sets(files: DataFrame, changelog: str, checkpoint: str, available_now: bool = True):
-    """Start the class-set stream writing changed resources to ``changelog``; returns the query."""
+def stream_class_sets(files: DataFrame, changelog: str, checkpoint: str, available_now: bool = True, compact_every: int = COMPACT_EVERY):
+    """Start the class-set stream writing changed resources to ``changelog``; returns the query.
+
+    After every ``compact_every`` batches the whole state is written as well.
+    """
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         (
@@ -100,14 +109,29 @@ def stream_class_sets(files: DataFrame, changelog: str, checkpoint: str, availab
             .partitionBy("batch_id")
             .parquet(changelog)
         )
+        if (batch_id + 1) % compact_every == 0:
+            state = current_class_sets(batch.sparkSession, changelog, before=batch_id)
+            state.write.mode("overwrite").parquet(f"{changelog}/{STATES}/{batch_id}")
 
     writer = class_set_updates(files).writeStream.outputMode("update").option("checkpointLocation", checkpoint).foreachBatch(write_batch)
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="30 seconds")
     return writer.start()
 
 
-def current_class_sets(spark: SparkSession, changelog: str) -> DataFrame:
-    """The latest state per resource from a class-set changelog."""
-    log = spark.read.schema("resource_id BIGINT, rdataclass ARRAY<STRING>, n_files BIGINT, batch_id BIGINT").parquet(changelog)
+def current_class_sets(spark: SparkSession, changelog: str, before: int | None = None) -> DataFrame:
+    """The latest state per resource from a class-set changelog.
+
+    Reads the last complete state and the batches after it. ``before`` passes over the states of that
+    batch and later ones.
+    """
+    written = [int(n) for n in file_names(spark, f"{changelog}/{STATES}") if path_exists(spark, f"{changelog}/{STATES}/{n}/_SUCCESS")]
+    base = max((n for n in written if before is None or n < before), default=-1)
+    batches = [n for n in file_names(spark, changelog) if n.startswith("batch_id=") and int(n.removeprefix("batch_id=")) > base]
+    columns = "resource_id BIGINT, rdataclass ARRAY<STRING>, n_files BIGINT"
+    log = spark.createDataFrame([], f"{columns}, batch_id BIGINT")
+    if batches:
+        log = spark.read.schema(f"{columns}, batch_id BIGINT").option("basePath", changelog).parquet(*[f"{changelog}/{n}" for n in batches])
+    if base >= 0:
+        log = log.unionByName(spark.read.schema(columns).parquet(f"{changelog}/{STATES}/{base}").withColumn("batch_id", F.lit(base).cast("bigint")))
     latest = log.groupBy("resource_id").agg(F.max_by(F.struct("rdataclass", "n_files"), F.col("batch_id")).alias("s"))
     return latest.select("resource_id", "s.rdataclass", "s.n_files")

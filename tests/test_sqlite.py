@@ -155,3 +155,34 @@ def test_export_rejects_path_separators(spark, scratch):
     with pytest.raises(ValueError, match="path separator"):
         S.export_database(spark, path, os.path.join(scratch, "out"))
     assert F is not None
+
+
+def test_a_far_off_rowid_leaves_all_partitions_filled(spark, scratch):
+    path = os.path.join(scratch, "far.sqlite")
+    conn = sqlite3.connect(path)
+    conn.execute("CREATE TABLE t (v INTEGER)")
+    conn.executemany("INSERT INTO t (rowid, v) VALUES (?, ?)", [(i, i) for i in [-(2**62), *range(1, 999), 2**62]])
+    conn.commit()
+    conn.close()
+    rows = read_sqlite(spark, path, "t", partitions=8).groupBy(F.spark_partition_id()).count().collect()
+    assert [r["count"] for r in rows] == [125] * 8
+
+
+def test_filters_reach_sqlite(spark, scratch):
+    path = os.path.join(scratch, "filters.sqlite")
+    conn = sqlite3.connect(path)
+    conn.execute("CREATE TABLE t (id INTEGER, name TEXT COLLATE NOCASE, day DATE)")
+    conn.executemany("INSERT INTO t VALUES (?, ?, ?)", [(1, "a", "2020-01-01"), (2, "A", None), (3, None, "2021-01-01"), (None, "b", "2021-01-01"), ("bad", "c", None)])
+    conn.commit()
+    conn.close()
+    spark.conf.set("spark.sql.python.filterPushdown.enabled", "true")
+    try:
+        table = read_sqlite(spark, path, "t")
+        found = lambda condition: sorted(str(r.name) for r in table.where(condition).collect())
+        # The value that doesn't fit its column is met only where SQLite passes its row on.
+        assert found("name = 'a'") == ["a"] and found("name IN ('a', 'b') AND id IS NULL") == ["b"] and found("name IS NULL") == ["None"]
+        assert found("name < 'b'") == ["A", "a"] and found("name < 'b' AND day = DATE'2020-01-01'") == ["a"]
+        with pytest.raises(Exception, match="does not fit"):
+            found("day IS NULL")
+    finally:
+        spark.conf.unset("spark.sql.python.filterPushdown.enabled")

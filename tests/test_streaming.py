@@ -44,3 +44,17 @@ def test_class_set_stream_merges_batches(spark, scratch):
     want = resource_class_sets(t["rdatapaths"])
     counts = t["rdatapaths"].where("resource_id is not null").groupBy("resource_id").count().withColumnRenamed("count", "n_files")
     assert check_equal(got.orderBy("resource_id"), want.join(counts, "resource_id").select("resource_id", "rdataclass", "n_files")).first().passed
+
+
+def test_class_set_states_replace_their_history(spark, scratch):
+    t = catalog(spark)
+    src, log = os.path.join(scratch, "incoming"), os.path.join(scratch, "changes")
+    os.makedirs(src)
+    for i, row in enumerate(RDATAPATHS[:5]):
+        _drop_batch(spark, src, [row], i)
+    files = S.file_stream(spark, src, max_files_per_trigger=1, file_glob="part-*.parquet")
+    S.stream_class_sets(files, log, os.path.join(scratch, "ckpt"), compact_every=2).awaitTermination()
+    state = S.current_class_sets(spark, log)
+    folders = {os.path.relpath(f.removeprefix("file://"), log).rsplit("/", 1)[0] for f in state.inputFiles()}
+    assert folders == {"_states/3", "batch_id=4"}
+    assert {(r.resource_id, tuple(r.rdataclass), r.n_files) for r in state.collect()} == {(1, ("A", "B"), 3), (2, ("A", None), 2)}
