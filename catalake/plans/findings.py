@@ -1,12 +1,12 @@
-"""Reports that lead a curator to records worth a look: odd dates, links that can't work, and the
-upstream hosts that resources depend on."""
+"""Reports that lead a curator to records worth a look: odd dates and species, links that can't work,
+upstream hosts that resources depend on, and resources that are due for a rebuild."""
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from catalake.operators.joins import encoded_key
+from catalake.operators.joins import encoded_key, lookup
 from catalake.operators.running import running
 
 _NEXT_URL = r",(?=\s*[A-Za-z][A-Za-z0-9+.\-]*://)"
@@ -85,3 +85,73 @@ def host_dependencies(resources: DataFrame, sources: DataFrame) -> DataFrame:
 
     each = counted(urls.select("host", "url").distinct(), "urls").union(counted(uses, "resources")).union(counted(alone, "sole_resources"))
     return each.groupBy("host").agg(*[F.sum(c).alias(c) for c in ("urls", "resources", "sole_resources")])
+
+
+def taxonomy_repairs(resources: DataFrame) -> DataFrame:
+    """Resources whose species or taxonomy id is missing or unusual, with the value that most others have.
+
+    The usual id of a species is the one that most of its resources have (of equals the smallest), and
+    the usual species of an id likewise (of equals the first). ``problem`` is ``no_id``, ``no_species``
+    or ``other_id``; ``backing`` counts the resources that have the proposed value with what it follows from.
+    """
+    pairs = resources.where("species IS NOT NULL AND taxonomyid IS NOT NULL").groupBy("species", "taxonomyid").agg(F.count("*").alias("n"))
+
+    def usual(of: str, value: str) -> DataFrame:
+        best = pairs.groupBy(encoded_key(F.col(of)).alias(f"of_{of}")).agg(F.min(F.struct((-F.col("n")).alias("rank"), value)).alias("best"))
+        return best.select(f"of_{of}", F.col(f"best.{value}").alias(f"usual_{value}"), (-F.col("best.rank")).alias(f"{value}_backing"))
+
+    rows = resources.select(F.col("id").alias("resource_id"), "species", "taxonomyid")
+    rows = rows.join(usual("species", "taxonomyid"), encoded_key(F.col("species")) == F.col("of_species"), "left")
+    rows = rows.join(usual("taxonomyid", "species"), encoded_key(F.col("taxonomyid")) == F.col("of_taxonomyid"), "left")
+    problem = (
+        F.when(F.col("species").isNotNull() & F.col("taxonomyid").isNull() & F.col("usual_taxonomyid").isNotNull(), "no_id")
+        .when(F.col("species").isNull() & F.col("usual_species").isNotNull(), "no_species")
+        .when(F.col("taxonomyid") != F.col("usual_taxonomyid"), "other_id")
+    )
+    by_species = F.col("problem") != "no_species"
+    return rows.withColumn("problem", problem).where("problem IS NOT NULL").select(
+        "resource_id",
+        "species",
+        "taxonomyid",
+        "problem",
+        F.when(by_species, F.col("usual_taxonomyid")).alias("proposed_taxonomyid"),
+        F.when(~by_species, F.col("usual_species")).alias("proposed_species"),
+        F.when(by_species, F.col("taxonomyid_backing")).otherwise(F.col("species_backing")).alias("backing"),
+    )
+
+
+def rebuild_plan(resources: DataFrame, sources: DataFrame, recipes: DataFrame, rdatapaths: DataFrame) -> DataFrame:
+    """Resources still offered of which a source changed on a later day than they were added.
+
+    Each comes with its recipe, the number of changed and of all sources, the latest change, the known
+    size of its sources and the number of files that a rebuild replaces.
+    """
+    offered = resources.where("rdatadateremoved IS NULL").select(F.col("id").alias("resource_id"), "recipe_id", "rdatadateadded")
+    dated = sources.select(F.col("resource_id").alias("of_resource"), "sourcesize", "sourcelastmodifieddate")
+    dated = dated.join(offered.select("resource_id", "rdatadateadded"), F.col("of_resource") == F.col("resource_id"))
+    changed = F.to_date("sourcelastmodifieddate") > F.col("rdatadateadded")
+    plan = dated.groupBy("resource_id").agg(
+        F.count_if(changed).alias("changed_sources"),
+        F.max(F.when(changed, F.col("sourcelastmodifieddate"))).alias("last_change"),
+        F.count("*").alias("sources"),
+        F.sum("sourcesize").alias("source_bytes"),
+    )
+    files = rdatapaths.where("resource_id IS NOT NULL").groupBy("resource_id").agg(F.count("*").alias("files"))
+    planned = plan.where("changed_sources > 0").join(offered.drop("rdatadateadded"), "resource_id").join(files, "resource_id", "left")
+    return lookup(planned, recipes, "recipe_id", "id", ["recipe", "package"]).select(
+        "resource_id", "recipe", "package", "changed_sources", "last_change", "sources", "source_bytes", F.coalesce("files", F.lit(0)).cast("bigint").alias("files")
+    )
+
+
+def newest_files(full: DataFrame) -> DataFrame:
+    """The files of the newest public resource for every genome and class of data.
+
+    The newest has the latest ``rdatadateadded`` and, of equals, the greatest id. Removed resources and
+    files without a genome, class or date take no part.
+    """
+    usable = full.where("status = 'Public' AND rdatadateremoved IS NULL AND genome IS NOT NULL AND file_rdataclass IS NOT NULL AND rdatadateadded IS NOT NULL")
+    newest = usable.groupBy("genome", "file_rdataclass").agg(F.max(F.struct("rdatadateadded", "resource_id")).alias("newest"))
+    newest = newest.select("genome", "file_rdataclass", F.col("newest.resource_id").alias("resource_id"))
+    return usable.join(newest, ["genome", "file_rdataclass", "resource_id"]).select(
+        "rdatapath_id", "genome", "file_rdataclass", "resource_id", "ah_id", "title", "rdatadateadded", "full_path"
+    )

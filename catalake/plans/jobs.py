@@ -21,6 +21,7 @@ from catalake.plans import findings as N
 from catalake.plans import profiles as P
 from catalake.plans import releases as L
 from catalake.plans import search as X
+from catalake.plans.cleaning import publish_cleaned
 from catalake.plans.publish import CURATED_DATASETS, build_curated, publish_catalog, read_inputs
 from catalake.sources.snapshots import check_outputs
 from catalake.sources.tables import read_table, register_views, shared_scratch_root, write_table
@@ -296,6 +297,26 @@ def unusable_download_links(spark: SparkSession, root: str) -> DataFrame:
     return N.unusable_links(C.resource_downloadlinks(*_args(spark, root)))
 
 
+def taxonomy_repair(spark: SparkSession, root: str) -> DataFrame:
+    """Resources with a missing or unusual species or taxonomy id, and the usual value."""
+    return N.taxonomy_repairs(read_table(spark, root, "resources"))
+
+
+def resource_rebuild_plan(spark: SparkSession, root: str) -> DataFrame:
+    """Resources whose sources changed after they were added, and what a rebuild involves."""
+    return N.rebuild_plan(*[read_table(spark, root, n) for n in ("resources", "input_sources", "recipes", "rdatapaths")])
+
+
+def newest_genome_files(spark: SparkSession, root: str) -> DataFrame:
+    """Download links of the newest public resource for every genome and class of data."""
+    return N.newest_files(C.resource_full_from_tables(*_args(spark, root)))
+
+
+def release_changelog(spark: SparkSession, root: str) -> DataFrame:
+    """The resources that each release adds and drops against the release before it."""
+    return L.release_changes(read_table(spark, root, "release_versions"), read_table(spark, root, "resources"))
+
+
 def catalog_search_index(spark: SparkSession, root: str) -> DataFrame:
     """The keyword index of the catalog, written to a fresh shared folder and read back."""
     path = f"{shared_scratch_root(spark, 'search')}/index"
@@ -359,6 +380,11 @@ def catalog_publish(spark: SparkSession, root: str) -> DataFrame:
     return publish_catalog(spark, root, out)
 
 
+def catalog_clean_publish(spark: SparkSession, root: str) -> DataFrame:
+    """Publish a cleaned copy of the raw tables into a fresh shared folder; what was cleaned, per table."""
+    return publish_cleaned(spark, _raw(spark, root), shared_scratch_root(spark, "cleaned"))
+
+
 def release_catalog_publish(spark: SparkSession, root: str) -> DataFrame:
     """Publish the download links of every release as a dataset of its own into a fresh shared folder."""
     tables = read_inputs(spark, root, [*C.CURATED_INPUTS, "release_versions"])

@@ -1,10 +1,10 @@
-"""A download catalog of its own for every release: the links of the resources that it carries."""
+"""Releases of the catalog: a download catalog for each, and what changes from one to the next."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from catalake.operators.checks import CheckFailed
@@ -63,3 +63,28 @@ def read_release(spark: SparkSession, out: str, release_version: str) -> DataFra
     if found is None:
         raise ValueError(f"no release {release_version!r} is published under {out}")
     return spark.read.parquet(f"{out.rstrip('/')}/{found.dataset}")
+
+
+def _number(version: Column, part: int) -> Column:
+    """Orders digits of any length like the numbers they stand for."""
+    digits = F.regexp_replace(F.split_part(version, F.lit("."), F.lit(part)), "^0+(?=.)", "")
+    return F.struct(F.char_length(digits), digits)
+
+
+def release_changes(releases: DataFrame, resources: DataFrame) -> DataFrame:
+    """The resources that each release adds or drops against the one before it.
+
+    Releases are those named by two numbers with a dot between them, in the order of these numbers, so
+    3.9 comes before 3.10. A release that carries nothing keeps its place. Each carried resource counts
+    for its release and, as what was there before, for the next one; grouping these tells the changes.
+    """
+    numbered = releases.where(F.col("release_version").rlike(r"^[0-9]+\.[0-9]+\z"))
+    version = F.col("release_version")
+    in_order = Window.orderBy(_number(version, 1), _number(version, 2), version)  # one row per release
+    order = numbered.select("release_version").distinct().select("release_version", F.lag("release_version").over(in_order).alias("previous_version"), F.lead("release_version").over(in_order).alias("next_version"))
+    carried = carried_resources(numbered, resources)
+    now = carried.select("release_version", "resource_id", F.lit(1).alias("now"), F.lit(0).alias("before"))
+    after = carried.join(order, "release_version").where("next_version IS NOT NULL").select("next_version", "resource_id", F.lit(0), F.lit(1))
+    changed = now.union(after).groupBy("release_version", "resource_id").agg(F.max("now").alias("now"), F.max("before").alias("before")).where("now <> before")
+    titled = changed.join(resources.select(F.col("id").alias("resource_id"), "title"), "resource_id").join(order, "release_version")
+    return titled.select("release_version", "resource_id", "previous_version", F.when(F.col("now") == 1, "added").otherwise("dropped").alias("change"), "title")

@@ -121,3 +121,25 @@ def test_releases_keep_their_text_and_links(spark, scratch):
         assert sorted(map(tuple, back.collect())) == sorted(map(tuple, links.where(F.col("resource_id").isin(owners)).collect()))
     with pytest.raises(ValueError, match="9.9"):
         releases.read_release(spark, scratch, "9.9")
+
+
+def test_newest_files(spark):
+    day = lambda n: n and dt.date(2024, 1, n)
+    # file, resource, genome, class, added, removed, status
+    rows = [
+        (1, 1, "g", "A", day(1), None, "Public"), (2, 2, "g", "A", day(5), None, "Public"), (3, 2, "g", "A", day(5), None, "Public"), (4, 2, "g", "B", day(5), None, "Public"),
+        (5, 3, "g", "A", day(9), day(9), "Public"), (6, 4, "g", "A", day(9), None, "Removed"), (7, 5, "g", "B", day(5), None, "Public"), (8, 6, None, "A", day(9), None, "Public"),
+        (9, 7, "h", None, day(9), None, "Public"), (10, 7, "G", "A", day(1), None, "Public"), (11, 8, "h", "A", None, None, "Public"),
+    ]
+    full = spark.createDataFrame(rows, "rdatapath_id BIGINT, resource_id BIGINT, genome STRING, file_rdataclass STRING, rdatadateadded DATE, rdatadateremoved DATE, status STRING")
+    full = full.select("*", *[F.lit("x").alias(c) for c in ("ah_id", "title", "full_path")])
+    assert sorted(r.rdatapath_id for r in findings.newest_files(full).collect()) == [2, 3, 7, 10]
+
+
+def test_release_changes_follow_the_numbers(spark):
+    resources = spark.createDataFrame([(i, f"t{i}") for i in (1, 2, 3)], "id BIGINT, title STRING")
+    pairs = [("3.9", 1), ("3.9", 2), ("3.10", 2), ("3.10", 2), ("3.11", None), ("3.12", 2), ("devel", 3), ("3.12", 9), ("3.9\n", 3), (None, 1)]
+    changes = releases.release_changes(spark.createDataFrame(pairs, "release_version STRING, resource_id BIGINT"), resources).collect()
+    assert {tuple(r) for r in changes} == {
+        ("3.9", 1, None, "added", "t1"), ("3.9", 2, None, "added", "t2"), ("3.10", 1, "3.9", "dropped", "t1"), ("3.11", 2, "3.10", "dropped", "t2"), ("3.12", 2, "3.11", "added", "t2"),
+    }
