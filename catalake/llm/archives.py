@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from catalake.llm.scratch import Scratch
 
 RECORDS, INDEX = "archive/data.warc.gz", "indexes/index.cdx"
+PIECE_BYTES = 8_192
 RANGE_BYTES = 8 << 20
 TASK_BYTES = 64 << 20
 LEAST_SHARED_BYTES = 100
@@ -120,11 +121,18 @@ def parsed(data: bytes) -> dict:
 
 
 def gzip_members(data: bytes) -> Iterator[bytes]:
-    """The content of each gzip member in a stretch of whole members."""
-    while data:
-        unpacker = zlib.decompressobj(wbits=31)
-        yield unpacker.decompress(data) + unpacker.flush()
-        data = unpacker.unused_data
+    """The content of each gzip member in a stretch of whole members.
+
+    Members are fed in small pieces: what lies behind a member's end comes back as a copy.
+    """
+    view, at = memoryview(data), 0
+    while at < len(view):
+        unpacker, content = zlib.decompressobj(wbits=31), []
+        while not unpacker.eof and at < len(view):
+            content.append(unpacker.decompress(view[at : at + PIECE_BYTES]))
+            at += PIECE_BYTES
+        at = min(at, len(view)) - len(unpacker.unused_data)
+        yield b"".join(content)
 
 
 # Spark jobs
@@ -199,7 +207,14 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
             for row in batch.to_pylist():
                 with files.open_input_file(f"{folder}/{row['package']}") as package:
                     data = _range(package, row["start"], row["length"])
-                yield pa.RecordBatch.from_pylist([parsed(r) for r in gzip_members(data)], schema=_RECORD)
+                rows, size = [], 0
+                for member in gzip_members(data):
+                    rows.append(parsed(member))
+                    size += len(member)
+                    if size > RANGE_BYTES:  # repetitive pages may be a thousand times their packed size
+                        yield pa.RecordBatch.from_pylist(rows, schema=_RECORD)
+                        rows, size = [], 0
+                yield pa.RecordBatch.from_pylist(rows, schema=_RECORD)
 
     listed = spark.read.schema("package STRING, n_records BIGINT").parquet(f"{path}/manifest").select("package")
     found = Scratch(spark, "archive-ranges").stored(listed.mapInArrow(locate, "package STRING, start BIGINT, length BIGINT"), "ranges")

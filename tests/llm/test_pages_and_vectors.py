@@ -1,7 +1,9 @@
 """Web archives and near-duplicate vectors against direct computations."""
 
+import gzip
 import hashlib
 import io
+import os
 import struct
 import zipfile
 
@@ -65,3 +67,9 @@ def test_near_vectors_match_all_cosines(spark, monkeypatch):
     expected = {i: (int(linked[i].sum()) - 1, int(label[i]), bool(label[i] == i)) for i in range(len(vectors))}
     assert {r.vec_id: (r.n_links, r.component_id, r.kept) for r in got.collect()} == expected | {i: (0, i, True) for i, _ in odd}
     assert near_vectors.mark_near_vectors(spark.createDataFrame([], "vec_id BIGINT, embedding ARRAY<FLOAT>")).count() == 0
+
+
+def test_gzip_members_of_any_size():
+    contents = [b"", b"a", os.urandom(30_000), b"b" * 100_000, b""]
+    packed = b"".join(gzip.compress(c) for c in contents)
+    assert list(archives.gzip_members(packed)) == contents and list(archives.gzip_members(b"")) == []
