@@ -35,23 +35,39 @@ _HINTS = {"email": "@", "ip": r"[0-9]\.[0-9]++\.[0-9]++\.[0-9]", "card": r"[0-9]
 _WORD = r"[\p{L}\p{M}\p{N}]++"
 ENTITY_KINDS = [*_PATTERNS]
 _KINDS = [*ENTITY_KINDS, "term"]
+_BLOCK = 1024  # characters; reading a part of a long text takes time from its beginning, so parts are read from blocks
 _SPAN = "struct<start:int,rank:int,end:int>"
 
 
-def matches(text: Column, pattern: str, wanted: Callable[[Column], Column] = lambda value: F.lit(True)) -> Column:
-    """All matches with a wanted value, leftmost first and without overlaps: structs of start, end
-    (exclusive, in code points) and value."""
-    found, between = F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), F.split(text, pattern, -1)
-    none = F.array().cast("array<struct<start:int,end:int,value:string>>")
+def _bound(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value worked out once, however often it is used."""
+    return F.get(F.transform(F.array(value), use), F.lit(0))
 
-    def place(so_far: Column, pair: Column) -> Column:
-        start = so_far["at"] + F.char_length(pair["gap"])
-        end = start + F.char_length(pair["value"])
-        longer = F.concat(so_far["all"], F.array(F.struct(start.alias("start"), end.alias("end"), pair["value"].alias("value"))))
-        return F.struct(end.alias("at"), F.when(wanted(pair["value"]), longer).otherwise(so_far["all"]).alias("all"))
 
-    pairs = F.zip_with(F.slice(between, F.lit(1), F.size(found)), found, lambda gap, value: F.struct(gap.alias("gap"), value.alias("value")))
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("all")), place, lambda done: done["all"])
+def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
+    """Running totals of an array. Each step doubles the number of values behind every total, so long
+    arrays take few steps; ``combine`` gets null for what lies before the first value."""
+
+    def total(values: Column) -> Column:
+        steps = F.transform(F.sequence(F.lit(0), F.ceil(F.log2(F.size(values) + 1)).cast("int")), lambda k: F.pow(F.lit(2), k).cast("int"))
+        return F.aggregate(steps, values, lambda so_far, step: F.transform(so_far, lambda value, i: combine(value, F.get(so_far, i - step))))
+
+    return _bound(values, total)
+
+
+def _sum(value: Column, earlier: Column) -> Column:
+    return value + F.coalesce(earlier, F.lit(0))
+
+
+def matches(text: Column, pattern: str) -> Column:
+    """All matches, leftmost first and without overlaps: structs of start, end (exclusive, in code points) and value."""
+
+    def placed(found: Column) -> Column:
+        between = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
+        ends = _running(F.zip_with(between, found, lambda gap, value: F.char_length(gap) + F.char_length(value)), _sum)
+        return F.zip_with(ends, found, lambda end, value: F.struct((end - F.char_length(value)).alias("start"), end.alias("end"), value.alias("value")))
+
+    return _bound(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
 
 
 def _valid(kind: str, value: Column) -> Column:
@@ -79,6 +95,31 @@ def entities(text: Column) -> Column:
     return F.array_sort(F.concat(*map(of, _PATTERNS)))
 
 
+def _company(text: Column, found: Column) -> Column:
+    """The words outside all entities (``words``), and for each entity how many of them stand before it (``near``)."""
+
+    def item(at: Column, rank: Column, m: Column) -> Column:
+        return F.struct(at.alias("at"), rank.alias("rank"), m["start"].alias("start"), m["end"].alias("end"), F.lower(m["value"]).alias("value"), F.lit(False).alias("free"))
+
+    # Words in order of their ends among entities in order of their starts: an entity overlaps a word
+    # if it stands before the word and reaches beyond the word's start.
+    words = F.transform(matches(text, _WORD), lambda w: item(w["end"], F.lit(-1), w))
+    items = F.array_sort(F.concat(words, F.transform(found, lambda e: item(e["start"], e["rank"], e))))
+
+    def marked(items: Column) -> Column:
+        reach = _running(F.transform(items, lambda i: F.when(i["rank"] >= 0, i["end"]).otherwise(0)), F.greatest)
+        return F.zip_with(items, reach, lambda i, reached: i.withField("free", (i["rank"] < 0) & (reached <= i["start"])))
+
+    def parted(items: Column) -> Column:
+        before = _running(F.transform(items, lambda i: i["free"].cast("int")), _sum)
+        counted = F.filter(F.zip_with(items, before, lambda i, n: F.struct(i.alias("of"), n.alias("before"))), lambda i: i["of"]["rank"] >= 0)
+        near = F.transform(counted, lambda i: F.struct(F.xxhash64(i["of"]["rank"], i["of"]["value"]).alias("entity"), i["of"]["start"].alias("start"), i["of"]["end"].alias("end"), i["before"].alias("before")))
+        free = F.transform(F.filter(items, lambda i: i["free"]), lambda i: F.struct(i["start"].alias("start"), i["end"].alias("end"), i["value"].alias("term")))
+        return F.struct(free.alias("words"), near.alias("near"))
+
+    return _bound(_bound(items, marked), parted)
+
+
 def _words(text: Column) -> Column:
     """The distinct words of a text in lower case."""
     return F.array_distinct(F.transform(F.array_distinct(F.regexp_extract_all(text, F.lit(_WORD), F.lit(0))), F.lower))
@@ -108,33 +149,32 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
     texts = docs.select(F.col(f"`{id_col}`").alias("id"), F.coalesce(F.col(f"`{text_col}`"), F.lit("")).alias("text"))
     texts = texts.withColumn("digest", F.unhex(F.md5("text")))
 
-    def near(e: Column) -> Column:
-        at = F.greatest(e["start"] - CONTEXT_CHARS, F.lit(0))
-        size = e["end"] - at + CONTEXT_CHARS + 1  # a word that reaches the last character may go on behind it
-        return F.struct(F.xxhash64(e["rank"], F.lower(e["value"])).alias("entity"), at.alias("at"), size.alias("size"), F.substring(F.col("text"), at + 1, size).alias("around"))
-
     found = texts.withColumn("found", entities(F.col("text"))).withColumn("row", F.monotonically_increasing_id())
-    found = found.select("id", "row", "digest", "found", F.transform("found", near).alias("near"), F.when(F.size("found") > 0, F.col("text")).alias("text"))
-    found = scratch.stored(found, "found")
-    outside = lambda start, end: ~F.exists("found", lambda e: (e["start"] < end) & (start < e["end"]))
+    base = F.transform("found", lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end")))
+    company = F.when(F.size("found") > 0, _company(F.col("text"), F.col("found")))
+    found = scratch.stored(found.select("id", "row", "digest", base.alias("base"), company.alias("company")).select("id", "row", "digest", "base", "company.*"), "found")
+
+    def around(e: Column) -> Column:
+        most = (CONTEXT_CHARS + 1) // 2  # no more words fit in on one side
+        closest = F.slice("words", F.greatest(e["before"] - most, F.lit(0)) + 1, F.lit(2 * most))
+        inside = F.filter(closest, lambda w: (w["start"] > e["start"] - CONTEXT_CHARS) & (w["end"] <= e["end"] + CONTEXT_CHARS))
+        return F.struct(e["entity"].alias("entity"), inside["term"].alias("terms"))
 
-    each = found.select("digest", "found", F.explode("near").alias("near"))
-    whole = lambda w: ((w["start"] > 0) | (F.col("near.at") == 0)) & (w["end"] < F.col("near.size"))
-    each = each.select("digest", "found", "near.entity", "near.at", F.explode(F.filter(matches(F.col("near.around"), _WORD), whole)).alias("word"))
-    contexts = each.where(outside(F.col("at") + F.col("word.start"), F.col("at") + F.col("word.end"))).select("digest", "entity", F.lower("word.value").alias("term"))
+    contexts = found.select("digest", F.explode(F.transform("near", around)).alias("near")).select("digest", "near.entity", F.explode("near.terms").alias("term"))
 
-    # By the term first: it discloses few entities, while a frequent entity may have many terms.
+    # By the term first: it discloses few entities, while a frequent entity may have many terms. What
+    # is found is stored, so that Spark knows its size and can spare the words a shuffle.
     told = _disclosing(contexts, found, texts, scratch).select(F.col("entity").alias("of_entity"), F.col("term").alias("of_term"))
     held = found.select(F.col("row").alias("of_row"), F.explode(F.array_distinct("near.entity")).alias("entity"))
-    terms = found.where(F.col("text").isNotNull()).select("row", F.explode(_words(F.col("text"))).alias("term")).join(told, F.col("term") == F.col("of_term"))
+    terms = found.select("row", F.explode(F.array_distinct("words.term")).alias("term")).join(scratch.stored(told, "told"), F.col("term") == F.col("of_term"))
     terms = terms.join(held, (F.col("row") == F.col("of_row")) & (F.col("of_entity") == F.col("entity")), "left_semi")
-    terms = terms.groupBy(F.col("row").alias("of_row")).agg(F.collect_set("term").alias("terms"))
+    terms = scratch.stored(terms.select(F.col("row").alias("of_row"), F.col("term").alias("of_term")).distinct(), "terms")
+    places = found.select("row", F.explode("words").alias("word")).join(terms, (F.col("row") == F.col("of_row")) & (F.col("word.term") == F.col("of_term")), "left_semi")
+    place = F.struct(F.col("word.start").alias("start"), F.lit(_KINDS.index("term")).alias("rank"), F.col("word.end").alias("end"))
+    added = places.groupBy(F.col("row").alias("of_row")).agg(F.collect_list(place).alias("added"))
 
-    all_of_them = F.filter(matches(F.col("text"), _WORD, lambda word: F.array_contains("terms", F.lower(word))), lambda w: outside(w["start"], w["end"]))
-    added = F.transform(all_of_them, lambda w: F.struct(w["start"].alias("start"), F.lit(_KINDS.index("term")).alias("rank"), w["end"].alias("end")))
-    base = F.transform("found", lambda e: F.struct(e["start"].alias("start"), e["rank"].alias("rank"), e["end"].alias("end")))
-    spans = F.array_sort(F.concat(base, F.when(F.col("terms").isNotNull(), added).otherwise(F.array().cast(f"array<{_SPAN}>"))))
-    return found.join(terms, found.row == terms.of_row, "left").select(F.col("id").alias(id_col), spans.alias("spans"))
+    spans = F.array_sort(F.concat("base", F.coalesce("added", F.array().cast(f"array<{_SPAN}>"))))
+    return found.select("id", "row", "base").join(added, F.col("row") == F.col("of_row"), "left").select(F.col("id").alias(id_col), spans.alias("spans"))
 
 
 def span_list(spans: Column) -> Column:
@@ -147,9 +187,20 @@ def redacted(text: Column, spans: Column) -> Column:
     """The text with each span replaced by its kind in brackets; of overlapping spans the first names it."""
     kinds = F.array(*map(F.lit, _KINDS))
 
-    def cut(so_far: Column, s: Column) -> Column:
-        gap = F.substring(text, so_far["at"] + 1, s["start"] - so_far["at"])
-        shown = F.when(s["start"] >= so_far["at"], F.concat(so_far["out"], gap, F.lit("["), F.get(kinds, s["rank"]), F.lit("]"))).otherwise(so_far["out"])
-        return F.struct(F.greatest(so_far["at"], s["end"]).alias("at"), shown.alias("out"))
+    def pieces(blocks: Column, reach: Column) -> Column:
+        def part(start: Column, end: Column) -> Column:
+            first = F.floor(start / _BLOCK).cast("int")
+            near = F.slice(blocks, first + 1, F.floor(end / _BLOCK).cast("int") - first + 1)
+            return F.substring(F.array_join(near, ""), start - first * _BLOCK + 1, end - start)
+
+        # Before each span, the text since the end of all earlier ones; a span that begins within them isn't shown.
+        def piece(s: Column, i: Column) -> Column:
+            at = F.coalesce(F.get(reach, i - 1), F.lit(0))
+            return F.when(s["start"] >= at, F.concat(part(at, s["start"]), F.lit("["), F.get(kinds, s["rank"]), F.lit("]"))).otherwise("")
+
+        end = F.coalesce(F.get(reach, F.size(reach) - 1), F.lit(0))
+        return F.concat(F.array_join(F.transform(spans, piece), ""), part(end, F.char_length(text)))
 
-    return F.aggregate(spans, F.struct(F.lit(0).alias("at"), F.lit("").alias("out")), cut, lambda done: F.concat(done["out"], F.substring(text, done["at"] + 1, F.char_length(text))))
+    reach = _running(F.transform(spans, lambda s: s["end"]), F.greatest)
+    blocks = F.regexp_extract_all(text, F.lit(f"(?s).{{1,{_BLOCK}}}"), F.lit(0))
+    return _bound(blocks, lambda blocks: _bound(reach, lambda reach: pieces(blocks, reach)))

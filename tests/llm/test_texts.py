@@ -3,6 +3,7 @@
 import hashlib
 import math
 import os
+import random
 import re
 from collections import Counter
 
@@ -127,6 +128,34 @@ def test_copies_hide_no_disclosing_word(spark):
     assert shown[1] == "note b from [term] at [email] today"
 
 
+def test_a_long_log_full_of_addresses(spark):
+    # Hosts and addresses made up for the test; the name in front of the repeated address discloses it.
+    rng = random.Random(5)
+    lines = [f"host{'𝒳é'[i % 2]} 10.{i % 250}.{i // 250}.{rng.randrange(400)} +49 170 {rng.randrange(10**6, 10**7)} ok\n" for i in range(6_000)]
+    lines[3_000] = lines[5_900] = "Zanzibarius zed@mail.example.org\n"
+    text = "".join(lines)
+    docs = documents(spark, [text, "nothing here"] + [f"host ok {i}" for i in range(50)])
+    spans = {r.doc_id: [tuple(s) for s in r.spans] for r in personal_data.find_personal_data(docs).collect()}
+    assert [s for s in spans[0] if s[1] < 4] == spans_of(text) and len(spans_of(text)) > 9_000
+    assert [text[a:b] for a, rank, b in spans[0] if rank == 4].count("Zanzibarius") == 2
+    expected, at = "", 0
+    for start, rank, end in spans[0]:
+        if start >= at:
+            expected += text[at:start] + f"[{['email', 'ip', 'card', 'phone', 'term'][rank]}]"
+        at = max(at, end)
+    assert redacted(docs)[0] == expected + text[at:]
+
+
+def test_counts_and_digests_of_personal_data(spark, scratch):
+    # Addresses and numbers made up for the test.
+    documents(spark, ["ask a@b.org or 10.0.0.1", None, "card 4111 1111 1111 1111, call +49 170 1234567"]).write.parquet(f"{scratch}/documents.parquet")
+    rows = {r.doc_id: r for r in jobs.personal_data_spans(spark, scratch).collect()}
+    listed = {0: "email:4:11,ip:15:23", 1: "", 2: "card:5:24,phone:31:46"}
+    assert {i: r.spans for i, r in rows.items()} == listed
+    assert {i: r.base_sha256 for i, r in rows.items()} == {i: hashlib.sha256(s.encode()).hexdigest() for i, s in listed.items()}
+    assert [(r.n_email, r.n_ip, r.n_card, r.n_phone) for _, r in sorted(rows.items())] == [(1, 1, 0, 0), (0, 0, 0, 0), (0, 0, 1, 1)]
+
+
 def test_rare_entities_are_disclosed_too(spark):
     # Names and addresses made up for the test.
     texts = ["note from Li at once@mail.example.org today", "note from agent47 at twice@mail.example.org today", "today agent47 at twice@mail.example.org note from"]
