@@ -53,6 +53,32 @@ def test_rare_letters_tell_languages_apart():
     assert parser.phrases(["".join(letters["bb"][300:310] + letters["bb"][100:110])])[0][:, 0].tolist() == [20.0, 2.0, 20.0]
 
 
+@pytest.mark.parametrize("letters", [12, 400])
+def test_phrases_equal_a_plain_longest_match_search(letters):
+    # Languages made up for the test; with 400 letters, some are beyond the frequent ones.
+    rng = random.Random(letters)
+    alphabet = [chr(0x4E00 + i) for i in range(letters)] + [" "] * (letters // 6)
+    write = lambda known, n: "".join(rng.choice(known) for _ in range(n))
+    samples = {"aa": write(alphabet, 3_000), "bb": write(alphabet[letters // 3 :], 3_000)}
+    parser = language.CrossParser.learned({lang: [text] for lang, text in samples.items()})
+    texts = ["", write(alphabet, 1), samples["aa"][700:1_500], samples["bb"][:400] + "zq" + write(alphabet, 600), write(alphabet, 2_000)]
+    as_text = lambda text: "".join(chr(0x100 + int(c)) for c in language._symbols(text, parser.symbol_of))
+
+    def phrases(text, sample):
+        count, text, sample = 0, as_text(text), as_text(sample)
+        for stretch in (text[at : at + language.STRETCH] for at in range(0, len(text), language.STRETCH)):
+            while stretch:
+                longest = 1
+                while longest < len(stretch) and stretch[: longest + 1] in sample:
+                    longest += 1
+                count, stretch = count + 1, stretch[longest:]
+        return count
+
+    counts, sizes = parser.phrases(texts)
+    assert counts.tolist() == [[phrases(text, samples[lang]) for text in texts] for lang in parser.languages]
+    assert sizes.tolist() == [len(as_text(text)) for text in texts]
+
+
 def test_only_texts_without_letters_leave_an_unlabelled_corpus(spark):
     docs = documents(spark, [None, "", "123 !", "hello", "x" * 9_000]).withColumn("lang", F.lit(None).cast("string"))
     kept = corpus_pipeline.identify_languages(spark, docs, "")
