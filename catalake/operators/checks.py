@@ -7,6 +7,7 @@ exception for jobs that must stop at a failed check.
 
 from __future__ import annotations
 
+import re
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
@@ -16,6 +17,11 @@ from catalake.functions.columns import named
 from pyspark.sql import types as T
 
 
+# Types whose values are equal exactly if their JSON text is, alone or in arrays. Others aren't: 0.0 equals -0.0.
+_EQUAL_AS_TEXT = re.compile(r"(array<)*(tinyint|smallint|int|bigint|decimal\(\d+,\d+\)|string|boolean|binary|date|timestamp|timestamp_ntz)>*")
+_EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXXXX", "timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"}
+
+
 class CheckFailed(RuntimeError):
     """Raised by :func:`require` when a report holds a failed row."""
 
@@ -133,12 +139,18 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
 
     Rows compare on all columns, by position, with NULL equal to NULL and arrays element by element.
     Both sides are tagged and grouped in a single shuffle; partial aggregation collapses repeated
-    rows map-side, so a heavily repeated row costs one record per task.
+    rows map-side, so a heavily repeated row costs one record per task. Rows are grouped by 128 bits of
+    a SHA-256 digest, so however wide they are, each moves a few bytes.
     """
     names = [f"__c{i}" for i in range(len(left.columns))]
     l = left.toDF(*names).withColumn("__side", F.lit(1))
     r = right.toDF(*names).withColumn("__side", F.lit(-1))
-    grouped = l.unionByName(r).groupBy(*names).agg(
+    both = l.unionByName(r)
+    types = dict(both.dtypes)
+    digested = [c for c in names if _EQUAL_AS_TEXT.fullmatch(types[c])]
+    text = F.to_json(F.struct(*digested), {"ignoreNullFields": "false", **_EXACT_TIMES}) if digested else F.lit("")
+    digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
+    grouped = both.groupBy(digest.alias("__digest"), *[c for c in names if c not in digested]).agg(
         F.count_if(F.col("__side") == 1).alias("__l"), F.count_if(F.col("__side") == -1).alias("__r")
     )
     return grouped.agg(

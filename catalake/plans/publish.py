@@ -67,9 +67,9 @@ def write_checked(tables: Mapping[str, DataFrame], write: Callable[[DataFrame, s
     """Build the curated datasets, hand each to ``write`` and check the gates on what that returns.
 
     ``write`` takes a dataset and its name, writes it somewhere readers don't look yet, and returns it
-    as read from there. So each dataset is built once and none is cached: gates read the ids from the
-    files, and ``resource_full`` takes the metadata from there. The two that don't need each other are
-    written side by side. The first failed gate ends the work. Returns the row counts.
+    as read from there; or it returns the dataset as it is, to be written later. Nothing is cached: gates
+    read only ids, and ``resource_full`` takes the metadata that ``write`` returned. The two that don't
+    need each other are written side by side. The first failed gate ends the work. Returns the row counts.
     """
     args = (tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
     first = {"resource_metadata": C.resource_metadata(*args), "resource_downloadlinks": C.resource_downloadlinks(*args)}
@@ -84,20 +84,24 @@ def write_checked(tables: Mapping[str, DataFrame], write: Callable[[DataFrame, s
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     """Build, gate and write the curated datasets from in-memory tables; returns ``(dataset, rows)``.
 
-    Datasets are written to scratch space and checked there. Only if all gates hold are they copied to
-    ``out``, replacing older ones of the same names, and verified. The copies end at different times, so
+    Only the metadata, which ``resource_full`` needs too, is kept in scratch space. The gates join the ids
+    of the files alone. Only if all gates hold are the wide datasets built and written to ``out``, once,
+    replacing older ones of the same names, and verified. They are complete at different times, so
     readers who need datasets of one publish together use a ``VersionedCatalog``.
     """
-    staging = shared_scratch_root(spark, "staging")
+    staging, built = shared_scratch_root(spark, "staging"), {}
 
     def staged(df: DataFrame, name: str) -> DataFrame:
-        write_table(df, staging, name)
-        return read_table(spark, staging, name)
+        if name == "resource_metadata":
+            write_table(df, staging, name)
+            df = read_table(spark, staging, name)
+        built[name] = df
+        return df
 
     try:
         counts = write_checked(tables, staged)
         with ThreadPoolExecutor(len(CURATED_DATASETS)) as pool:
-            list(pool.map(lambda name: write_table(read_table(spark, staging, name), out, name), CURATED_DATASETS))
+            list(pool.map(lambda name: write_table(built[name], out, name), CURATED_DATASETS))
     finally:
         remove_own_folder(spark, staging)
     require(check_outputs(spark, out, CURATED_DATASETS), f"curated outputs under {out}")

@@ -52,7 +52,7 @@ def write_table(df: DataFrame, root: str, name: str) -> str:
     rows still gets a footer-only part file that keeps its schema. Returns the path written.
     """
     path = dataset_path(root, name)
-    df.write.mode("overwrite").parquet(path)
+    df.write.mode("overwrite").option("compression", "zstd").parquet(path)
     return path
 
 

@@ -1,3 +1,4 @@
+import datetime as dt
 import math
 
 import pytest
@@ -77,3 +78,14 @@ def test_missing_from(spark):
 def test_require_raises_naming(spark):
     with pytest.raises(Q.CheckFailed, match="my check"):
         Q.require(Q.check_unique(one(spark, [1, 1]), "v"), "my check")
+
+
+def test_wide_rows_are_compared_without_moving_them(spark):
+    ddl = "k int, t timestamp_ntz, x double, s string, a array<string>"
+    at = dt.datetime(2020, 1, 1, 0, 0, 0, 1)
+    left = spark.createDataFrame([(1, at, 0.0, "long text", ["a", None]), (1, at, 0.0, "long text", ["a", None])], ddl)
+    right = spark.createDataFrame([(1, at, -0.0, "long text", ["a", None]), (1, at.replace(microsecond=2), 0.0, "long text", ["a", None])], ddl)
+    diff = Q.multiset_difference(left, right)
+    assert tuple(diff.first()) == (1, 1, 2, 2), "zeros are equal whatever their sign, times differ by a microsecond"
+    moved = [line for line in diff._jdf.queryExecution().executedPlan().toString().splitlines() if "hashpartitioning" in line]
+    assert len(moved) == 1 and "__c3" not in moved[0] and "__c4" not in moved[0]

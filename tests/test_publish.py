@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from catalake.operators.checks import CheckFailed, check_equal
+from catalake.plans import publish
 from catalake.plans.publish import CURATED_DATASETS, GateFailed, publish_catalog, publish_tables
 from catalake.sources.snapshots import check_outputs
 from catalake.sources.tables import MissingDatasets, data_bytes, dataset_inventory, read_table, write_table
@@ -21,6 +22,13 @@ def test_publish_writes_three_datasets(spark, scratch):
     assert dict(meta.dtypes)["rdataclass"] == "array<string>"
 
 
+def test_wide_datasets_are_written_once(spark, scratch, monkeypatch):
+    written, write = [], publish.write_table
+    monkeypatch.setattr(publish, "write_table", lambda df, root, name: written.append(name) or write(df, root, name))
+    publish_tables(spark, catalog(spark), os.path.join(scratch, "out"))
+    assert written.count("resource_full") == written.count("resource_downloadlinks") == 1
+
+
 def test_missing_inputs_named(spark, scratch):
     root = os.path.join(scratch, "partial")
     t = catalog(spark)
