@@ -5,8 +5,9 @@ their own, checks the gates on what was written, and only then adds an entry to
 Readers follow the log's latest entry, so they never see datasets of two versions together. Going back
 to an earlier version adds an entry that names its files again.
 
-An update rewrites only the files that hold changed rows. Files are written in ranges of ids, so
-changes to few resources touch few files. One publisher may work on a catalog at a time.
+An update rewrites only the files that hold changed rows. Datasets are written as their joins leave
+them, with the rows of a resource together, so changes to few resources touch few files and wide rows
+aren't shuffled again. One publisher may work on a catalog at a time.
 """
 
 from __future__ import annotations
@@ -64,9 +65,8 @@ class VersionedCatalog:
     # Publishing
 
     def _write(self, df: DataFrame, name: str, folder: str) -> list[str]:
-        """Write a dataset in ranges of its row ids; returns its files, relative to the root."""
-        key = ROW_IDS[name]
-        T.write_table(df.repartitionByRange(key).sortWithinPartitions(key), f"{self.root}/{folder}", name)
+        """Write a dataset; returns its files, relative to the root."""
+        T.write_table(df, f"{self.root}/{folder}", name)
         files = [f"{folder}/{name}.parquet/{f}" for f in T.file_names(self.spark, f"{self.root}/{folder}/{name}.parquet") if f.startswith("part-")]
         if not files or not T.holds_data(self.spark, f"{self.root}/{folder}/{name}.parquet"):
             raise OSError(f"{name} was not written under {self.root}/{folder}")
@@ -98,7 +98,7 @@ class VersionedCatalog:
         except BaseException:
             T.remove_own_folder(self.spark, f"{self.root}/{folder}")
             raise
-        return self._append(self._next_version(), files)
+        return self._append(self._next_version(), {name: files[name] for name in ROW_IDS})
 
     def restore(self, version: int) -> int:
         """Make an earlier version current again, without building or copying anything."""

@@ -41,6 +41,14 @@ def test_versions_are_seen_whole_and_can_return(spark, scratch):
         published.open(9)
 
 
+def test_publishing_does_not_shuffle_finished_rows(spark, scratch, monkeypatch):
+    tables = catalog(spark)
+    monkeypatch.setattr(type(tables["resources"]), "repartitionByRange", None)
+    published = VersionedCatalog(spark, scratch)
+    published.publish(tables)
+    assert list(published.open()) == list(ROW_IDS) and same_as_full_publish(spark, published.open(), tables)
+
+
 def test_a_failed_publish_leaves_no_files(spark, scratch, tmp_path):
     with pytest.raises(GateFailed, match="gate 1"):
         VersionedCatalog(spark, scratch).publish(catalog(spark, statuses=[(1, "Public"), (1, "Other")]))
