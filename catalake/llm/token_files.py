@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from catalake.llm.words import slices, without_nulls
 
-CACHED_WORDS = 500_000
+CACHED_WORDS = 400_000  # each Python process keeps them between tasks
 BYTES_AT_ONCE = 4 << 20
 STRIPE_BYTES = 64 << 20
 ROWS_PER_INDEX = 1_000
