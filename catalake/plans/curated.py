@@ -89,14 +89,13 @@ def resource_metadata(resources: DataFrame, statuses: DataFrame, location_prefix
     """One row per distinct resource (id, twelve attributes, status, prefix) with its class set.
 
     Classes are aggregated per ``resource_id`` on the files alone (combined map-side, so a
-    resource owning a large share of all files is no hot spot) and then joined one-to-one to the
-    distinct decoded resources. Wide text is therefore never repeated per file, and exact copies
-    of a resource collapse map-side before any shuffle.
+    resource owning a large share of all files is no hot spot) and then joined to the decoded
+    resources. Wide text is therefore never repeated per file. Exact copies of a resource collapse
+    after the join, where they already lie together, so wide rows are shuffled only once.
     """
     decoded = decoded_resources(resources, statuses, location_prefixes, RESOURCE_ATTRIBUTES)
-    distinct_resources = decoded.withColumnRenamed("id", "resource_id").dropDuplicates()
     sets = resource_class_sets(rdatapaths)
-    joined = distinct_resources.join(sets, "resource_id", "left")
+    joined = decoded.withColumnRenamed("id", "resource_id").join(sets, "resource_id", "left").dropDuplicates()
     no_files = F.array(F.lit(None).cast("string"))
     return joined.select(
         "resource_id",
@@ -178,6 +177,28 @@ def resource_full_over(metadata: DataFrame, resources: DataFrame, statuses: Data
     )
 
 
+def resource_full_of_unique(metadata: DataFrame, rdatapaths: DataFrame) -> DataFrame:
+    """``resource_full`` where gates 1 and 2 hold.
+
+    Each file then has one link, whose resource has one row in ``metadata`` with the same prefix. So the
+    files are joined to that alone.
+    """
+    files = rdatapaths.select("id", "resource_id", "rdatapath", "rdataclass", "dispatchclass")
+    joined = attach_parent(files, metadata.withColumnRenamed("rdataclass", "__classes"), "resource_id", "resource_id", [*RESOURCE_ATTRIBUTES, "status", "location_prefix", "__classes"])
+    renamed = {
+        "rdatapath_id": F.col("id"),
+        "rdataclass": F.col("__classes"),
+        "full_path": full_path("location_prefix", "rdatapath"),
+        "file_rdataclass": F.col("rdataclass"),
+    }
+    return joined.select(*[renamed.get(c, F.col(c)).alias(c) for c in FULL_COLUMNS])
+
+
+def downloadlinks_of_full(full: DataFrame) -> DataFrame:
+    """``resource_downloadlinks`` where gates 1 and 2 hold: ``resource_full`` repeats all of its columns."""
+    return full.select(*[F.col("file_rdataclass" if c == "rdataclass" else c).alias(c) for c in DOWNLOADLINKS_COLUMNS])
+
+
 def resource_full_over_views_sql() -> str:
     """SQL composing ``resource_full`` from the registered views of the two other datasets.
 

@@ -8,7 +8,6 @@ snapshot, exports all of its tables and publishes from the export.
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
-from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
@@ -56,52 +55,43 @@ def _full_gate(full: DataFrame, links: DataFrame) -> int:
     return _gate(C.gate_full_rowcount(full, links).first(), 3, "resource_full must have as many rows as resource_downloadlinks", "left_rows", "right_rows")
 
 
-def check_gates(meta: DataFrame, links: DataFrame, full: DataFrame) -> None:
-    """Raise :class:`GateFailed` for the first gate that doesn't hold. Only ids and row counts are read."""
-    _metadata_gate(meta)
-    _links_gate(links)
-    _full_gate(full, links)
+def write_checked(tables: Mapping[str, DataFrame], stage: Callable[[DataFrame, str], DataFrame], write: Callable[[DataFrame, str], DataFrame]) -> dict[str, int]:
+    """Build the curated datasets, check the gates and write what holds; returns the row counts.
 
-
-def write_checked(tables: Mapping[str, DataFrame], write: Callable[[DataFrame, str], DataFrame]) -> dict[str, int]:
-    """Build the curated datasets, hand each to ``write`` and check the gates on what that returns.
-
-    ``write`` takes a dataset and its name, writes it somewhere readers don't look yet, and returns it
-    as read from there; or it returns the dataset as it is, to be written later. Nothing is cached: gates
-    read only ids, and ``resource_full`` takes the metadata that ``write`` returned. The two that don't
-    need each other are written side by side. The first failed gate ends the work. Returns the row counts.
+    ``stage`` writes the metadata somewhere readers don't look yet, ``write`` a dataset to its place. Both
+    return it as read from there. The gates join the ids of files and resources alone, and the first that
+    fails ends the work before ``write`` is called. Once they hold, every file has one resource at most:
+    the wide rows of ``resource_full`` are joined once, and ``resource_downloadlinks`` is taken from them.
     """
     args = (tables["resources"], tables["statuses"], tables["location_prefixes"], tables["rdatapaths"])
-    first = {"resource_metadata": C.resource_metadata(*args), "resource_downloadlinks": C.resource_downloadlinks(*args)}
-    with ThreadPoolExecutor(len(first)) as pool:
-        meta, links = pool.map(write, first.values(), first)
+    meta, links = stage(C.resource_metadata(*args), "resource_metadata"), C.resource_downloadlinks(*args)
     n_meta, n_links = _metadata_gate(meta), _links_gate(links)
-    full = write(C.resource_full_over(meta, *args), "resource_full")
-    n_full = _full_gate(full, links)
+    n_full = _full_gate(C.resource_full_over(meta, *args), links)
+    write(meta, "resource_metadata")
+    full = write(C.resource_full_of_unique(meta, tables["rdatapaths"]), "resource_full")
+    write(C.downloadlinks_of_full(full), "resource_downloadlinks")
     return {"resource_full": n_full, "resource_downloadlinks": n_links, "resource_metadata": n_meta}
 
 
 def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out: str) -> DataFrame:
     """Build, gate and write the curated datasets from in-memory tables; returns ``(dataset, rows)``.
 
-    Only the metadata, which ``resource_full`` needs too, is kept in scratch space. The gates join the ids
-    of the files alone. Only if all gates hold are the wide datasets built and written to ``out``, once,
-    replacing older ones of the same names, and verified. They are complete at different times, so
-    readers who need datasets of one publish together use a ``VersionedCatalog``.
+    Only the metadata, which ``resource_full`` needs too, is kept in scratch space. Only if all gates hold
+    are datasets written to ``out``, replacing older ones of the same names, and verified. They are
+    complete at different times, so readers who need datasets of one publish together use a
+    ``VersionedCatalog``.
     """
-    staging, built = shared_scratch_root(spark, "staging"), {}
+    staging = shared_scratch_root(spark, "staging")
+
+    def writer(root: str) -> Callable[[DataFrame, str], DataFrame]:
+        def written(df: DataFrame, name: str) -> DataFrame:
+            write_table(df, root, name)
+            return read_table(spark, root, name)
 
-    def staged(df: DataFrame, name: str) -> DataFrame:
-        if name == "resource_metadata":
-            write_table(df, staging, name)
-            df = read_table(spark, staging, name)
-        built[name] = df
-        return df
+        return written
 
     try:
-        counts = write_checked(tables, staged)
-        with ThreadPoolExecutor(len(CURATED_DATASETS)) as pool:
-            list(pool.map(lambda name: write_table(built[name], out, name), CURATED_DATASETS))
+        counts = write_checked(tables, writer(staging), writer(out))
     finally:
         remove_own_folder(spark, staging)
     require(check_outputs(spark, out, CURATED_DATASETS), f"curated outputs under {out}")

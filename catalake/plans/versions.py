@@ -19,7 +19,7 @@ from collections.abc import Mapping
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from catalake.plans.publish import build_curated, check_gates, write_checked
+from catalake.plans.publish import write_checked
 from catalake.sources import tables as T
 
 ROW_IDS = {"resource_metadata": "resource_id", "resource_downloadlinks": "rdatapath_id", "resource_full": "rdatapath_id"}
@@ -94,7 +94,7 @@ class VersionedCatalog:
             return self._read(files[name])
 
         try:
-            write_checked(tables, written)
+            write_checked(tables, written, lambda df, name: df if name in files else written(df, name))
         except BaseException:
             T.remove_own_folder(self.spark, f"{self.root}/{folder}")
             raise
@@ -115,37 +115,53 @@ class VersionedCatalog:
         changed row stay as they are and belong to the new version too; the others are written again.
         Without any change there is no new version. If a gate fails, nothing changes.
         """
-        fresh, digests = dict(zip(ROW_IDS, build_curated(tables), strict=True)), {}
-        for name, df in fresh.items():
-            digests[name] = T.stored(df.select(ROW_IDS[name], row_digest(df.columns).alias("digest")), "digests")
-        check_gates(*digests.values())
+        folder, fresh, staged = f"data-{uuid.uuid4().hex}", {}, {}
 
-        entry = self._entry()
-        if entry is None:
-            raise ValueError(f"nothing is published under {self.root} yet")
-        changes = {}
-        for name, new in digests.items():
-            old = self._read(entry["datasets"][name])
-            old = old.select(F.col(ROW_IDS[name]).alias("row_id"), row_digest(old.columns).alias("old"), F.col("_metadata.file_name").alias("file"))
-            both = old.join(new.select(F.col(ROW_IDS[name]).alias("row_id"), F.col("digest").alias("new")), "row_id", "full")
-            kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
-            changes[name] = T.stored(both.where(~F.col("old").eqNullSafe(F.col("new"))).select(F.lit(name).alias("dataset"), "row_id", kind.alias("change"), "file"), "changes")
-
-        folder, files = f"data-{uuid.uuid4().hex}", dict(entry["datasets"])
-        for name, changed in changes.items():
-            if not changed.isEmpty():
-                files[name] = self._rewritten(name, files[name], fresh[name], changed, folder)
+        def built(df: DataFrame, name: str) -> DataFrame:
+            # The links are a selection of resource_full's columns, so they needn't be written to be compared.
+            if name != "resource_downloadlinks" and name not in staged:
+                staged[name] = self._write(df, name, folder)
+                df = self._read(staged[name])
+            fresh[name] = df
+            return df
+
+        try:
+            write_checked(tables, built, built)
+            entry = self._entry()
+            if entry is None:
+                raise ValueError(f"nothing is published under {self.root} yet")
+            changes = {name: T.stored(self._changes(name, entry["datasets"][name], fresh[name]), "changes") for name in ROW_IDS}
+            files = dict(entry["datasets"])
+            for name, changed in changes.items():
+                if not changed.isEmpty():
+                    files[name] = self._rewritten(name, files[name], fresh[name], staged.get(name), changed)
+        except BaseException:
+            T.remove_own_folder(self.spark, f"{self.root}/{folder}")
+            raise
+        for name in staged:
+            if files[name] != staged[name]:
+                T.remove_own_folder(self.spark, f"{self.root}/{folder}/{name}.parquet")
         if files != entry["datasets"]:
             self._append(self._next_version(), files)
         listed = [changed.select("dataset", "row_id", "change") for changed in changes.values()]
         return listed[0].union(listed[1]).union(listed[2])
 
-    def _rewritten(self, name: str, files: list[str], fresh: DataFrame, changed: DataFrame, folder: str) -> list[str]:
-        """The dataset's files after its changes."""
-        key = ROW_IDS[name]
+    def _changes(self, name: str, files: list[str], fresh: DataFrame) -> DataFrame:
+        """The rows that differ between the dataset's files and ``fresh``, with the file that holds them."""
+        row_id, old = F.col(ROW_IDS[name]).alias("row_id"), self._read(files)
+        old = old.select(row_id, F.substring(row_digest(old.columns), 1, 16).alias("old"), F.col("_metadata.file_name").alias("file"))
+        both = old.join(fresh.select(row_id, F.substring(row_digest(fresh.columns), 1, 16).alias("new")), "row_id", "full")
+        kind = F.when(F.col("old").isNull(), "insert").when(F.col("new").isNull(), "delete").otherwise("update")
+        return both.where(~F.col("old").eqNullSafe(F.col("new"))).select(F.lit(name).alias("dataset"), "row_id", kind.alias("change"), "file")
+
+    def _rewritten(self, name: str, files: list[str], fresh: DataFrame, staged: list[str] | None, changed: DataFrame) -> list[str]:
+        """The dataset's files after its changes; ``staged`` are those of ``fresh`` if it was written."""
+        key, folder = ROW_IDS[name], f"data-{uuid.uuid4().hex}"
         touched = {r.file for r in changed.where("file IS NOT NULL").select("file").distinct().collect()}
-        rows = fresh.join(changed.where("change <> 'delete'").select(F.col("row_id").alias(key)), key, "left_semi")
         opened = [f for f in files if f.rsplit("/", 1)[1] in touched]
+        if len(opened) == len(files):  # no old file stays, so no row has to be picked
+            return staged or self._write(fresh, name, folder)
+        rows = fresh.join(changed.where("change <> 'delete'").select(F.col("row_id").alias(key)), key, "left_semi")
         if opened:
             rows = rows.unionByName(self._read(opened).join(changed.select(F.col("row_id").alias(key)), key, "left_anti"))
         return [f for f in files if f not in opened] + self._write(rows, name, folder)

@@ -1,5 +1,7 @@
 import pytest
+from pyspark.sql import functions as F
 
+from catalake.operators import checks as Q
 from catalake.plans import curated as C
 from catalake.plans.publish import build_curated, gate_outcome
 from catalake.sources.tables import write_table
@@ -114,3 +116,25 @@ def test_curated_sql_over_views_matches(spark):
     register_views({"resource_metadata": meta, "resource_downloadlinks": links})
     composed = spark.sql(C.resource_full_over_views_sql())
     assert check_equal(composed, full).first().passed
+
+
+def test_checked_datasets_come_from_one_join(spark):
+    tables = catalog(spark)
+    meta, links, full = build_curated(tables)
+    unique = C.resource_full_of_unique(meta, tables["rdatapaths"])
+    assert Q.check_equal(unique, full).first().passed
+    assert Q.check_equal(C.downloadlinks_of_full(unique), links).first().passed
+
+
+def test_metadata_shuffles_resources_once(spark):
+    tables = catalog(spark)
+    tables["resources"] = tables["resources"].union(tables["resources"])
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        lookups = {n: F.broadcast(tables[n]) for n in ("statuses", "location_prefixes")}
+        meta = build_curated(tables | lookups)[0]
+        plan = meta._jdf.queryExecution().executedPlan().toString()
+        assert plan.count("Exchange hashpartitioning(") == 2  # the resources and the files' classes
+        assert meta.count() == 5
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
