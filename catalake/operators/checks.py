@@ -133,6 +133,17 @@ def same_schema(left: DataFrame, right: DataFrame) -> bool:
     return [(n, strip(t)) for n, t in _schema_signature(left)] == [(n, strip(t)) for n, t in _schema_signature(right)]
 
 
+def row_digests(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """The rows of ``df`` with ``columns``, all by default, replaced by 128 bits of their SHA-256 digest.
+
+    Columns whose equal values may differ as text, like floating-point numbers, stay beside it.
+    """
+    types = dict(df.dtypes)
+    digested = [c for c in (df.columns if columns is None else columns) if _EQUAL_AS_TEXT.fullmatch(types[c])]
+    text = F.to_json(F.struct(*map(named, digested)), {"ignoreNullFields": "false", **_EXACT_TIMES}) if digested else F.lit("")
+    return df.select(F.substring(F.unhex(F.sha2(text, 256)), 1, 16).alias("__digest"), *[named(c) for c in df.columns if c not in digested])
+
+
 def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     """One row: rows of ``left`` not matched one for one in ``right`` (``left_only``), the reverse
     (``right_only``), and both row counts (``left_rows``, ``right_rows``).
@@ -145,12 +156,8 @@ def multiset_difference(left: DataFrame, right: DataFrame) -> DataFrame:
     names = [f"__c{i}" for i in range(len(left.columns))]
     l = left.toDF(*names).withColumn("__side", F.lit(1))
     r = right.toDF(*names).withColumn("__side", F.lit(-1))
-    both = l.unionByName(r)
-    types = dict(both.dtypes)
-    digested = [c for c in names if _EQUAL_AS_TEXT.fullmatch(types[c])]
-    text = F.to_json(F.struct(*digested), {"ignoreNullFields": "false", **_EXACT_TIMES}) if digested else F.lit("")
-    digest = F.substring(F.unhex(F.sha2(text, 256)), 1, 16)
-    grouped = both.groupBy(digest.alias("__digest"), *[c for c in names if c not in digested]).agg(
+    both = row_digests(l.unionByName(r), names)
+    grouped = both.groupBy(*[c for c in both.columns if c != "__side"]).agg(
         F.count_if(F.col("__side") == 1).alias("__l"), F.count_if(F.col("__side") == -1).alias("__r")
     )
     return grouped.agg(

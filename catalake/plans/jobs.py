@@ -24,7 +24,7 @@ from catalake.plans import search as X
 from catalake.plans.cleaning import publish_cleaned
 from catalake.plans.publish import CURATED_DATASETS, build_curated, publish_catalog, read_inputs
 from catalake.sources.snapshots import check_outputs
-from catalake.sources.tables import read_table, register_views, shared_scratch_root, write_table
+from catalake.sources.tables import read_table, register_views, shared_scratch_root, stored
 from catalake.functions.columns import full_path
 from catalake.streaming import files as S
 
@@ -423,14 +423,13 @@ def written_output_readback(spark: SparkSession, root: str) -> DataFrame:
 def republish_idempotence(spark: SparkSession, root: str) -> DataFrame:
     """Publish twice into the same folder; the second publish must equal the first."""
     out = shared_scratch_root(spark, "publish")
-    first = shared_scratch_root(spark, "first-publish")
     publish_catalog(spark, root, out)
-    for name in CURATED_DATASETS:
-        write_table(read_table(spark, out, name), first, name)
+    # The second publish replaces the first one's files, so digests of its rows are kept.
+    first = {name: stored(Q.row_digests(read_table(spark, out, name)), "first-publish") for name in CURATED_DATASETS}
     publish_catalog(spark, root, out)
     frames = []
     for name in CURATED_DATASETS:
-        diff = Q.multiset_difference(read_table(spark, first, name), read_table(spark, out, name))
+        diff = Q.multiset_difference(first[name], Q.row_digests(read_table(spark, out, name)))
         frames.append(
             diff.select(
                 F.lit(name).alias("dataset"),
