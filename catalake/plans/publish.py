@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from catalake.operators.checks import CheckFailed, require
 from catalake.plans import curated as C
 from catalake.sources.snapshots import REQUIRED_TABLES, check_outputs, check_snapshots, export_database
-from catalake.sources.tables import read_table, remove_own_folder, require_datasets, shared_scratch_root, write_table
+from catalake.sources.tables import read_table, remove_own_folder, require_datasets, shared_scratch_root, shuffles_removed, write_table
 
 CURATED_DATASETS = ["resource_full", "resource_downloadlinks", "resource_metadata"]
 
@@ -91,7 +91,8 @@ def publish_tables(spark: SparkSession, tables: Mapping[str, DataFrame], out: st
         return written
 
     try:
-        counts = write_checked(tables, writer(staging), writer(out))
+        with shuffles_removed(spark):
+            counts = write_checked(tables, writer(staging), writer(out))
     finally:
         remove_own_folder(spark, staging)
     require(check_outputs(spark, out, CURATED_DATASETS), f"curated outputs under {out}")

@@ -10,7 +10,8 @@ import os
 import re
 import tempfile
 import uuid
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
@@ -215,6 +216,22 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def shuffles_removed(spark: SparkSession) -> Iterator[None]:
+    """Inside, Spark removes what a query shuffled from disk as soon as the query has ended.
+
+    Otherwise that stays until the driver collects its garbage, so jobs of many large steps pile it up.
+    Each DataFrame should be run once inside: a second run would have to shuffle again.
+    """
+    setting = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+    before = spark.conf.get(setting, "false")
+    spark.conf.set(setting, "true")
+    try:
+        yield
+    finally:
+        spark.conf.set(setting, before)
+
+
 def local_path(path: str) -> str:
     """Local file-system form of a ``file:`` URI or plain path (for libraries that need one)."""
     if path.startswith("file://"):

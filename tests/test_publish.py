@@ -1,4 +1,5 @@
 import os
+import time
 
 import pytest
 from pyspark.sql import functions as F
@@ -89,3 +90,17 @@ def test_write_table_replaces(spark, scratch):
     assert back.columns == ["id", "status"] and back.count() == 2
     with pytest.raises(ValueError):
         write_table(t["statuses"], root, "../escape")
+
+
+def test_publish_leaves_no_shuffled_rows_on_disk(spark, scratch):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {name for name in disk.getAllFiles().mkString("\n").split("\n") if "/shuffle_" in name}
+
+    before = shuffled()
+    publish_tables(spark, catalog(spark), os.path.join(scratch, "out"))
+    end = time.time() + 10  # Spark removes files in the background
+    while shuffled() - before and time.time() < end:
+        time.sleep(0.1)
+    assert not shuffled() - before
