@@ -54,7 +54,7 @@ class ResourceHistory:
 
         A state lasts while successive snapshots hold an equal row, NULL being equal to NULL. A
         resource that vanishes and returns unchanged gets a second period, and exact copies of a row
-        count once. Rows are compared by digests, so wide rows are only moved where a state begins.
+        count once. Every snapshot has the same columns, ``resource_id`` among them, and is computed once.
         If writing fails, the history stays as it was.
         """
         entry, dates = self._entry(), sorted(snapshots)
@@ -63,25 +63,25 @@ class ResourceHistory:
         if entry["through"] and dates[0].isoformat() <= entry["through"]:
             raise ValueError(f"the snapshot of {dates[0]} is not later than the last one taken in, of {entry['through']}")
 
-        frames = [snapshots[date] for date in dates]
-        rows = [df.withColumn("digest", row_digest(df.columns)).withColumn("place", F.lit(i)) for i, df in enumerate(frames)]
-        shown = reduce(DataFrame.unionByName, [df.select("digest", "place", F.lit(None).cast("date").alias("since")) for df in rows])
+        frames, columns = [snapshots[date] for date in dates], snapshots[dates[0]].columns
+        rows = [df.select("resource_id", row_digest(columns).alias("digest"), F.lit(i).alias("place"), F.lit(None).cast("date").alias("since"), F.struct(*columns).alias("row")) for i, df in enumerate(frames)]
+        shown = reduce(DataFrame.union, rows)
         if entry["folders"]:
             ended = self._read(entry["folders"], "ended").select("digest", "valid_from")
-            lasting = self._read(entry["folders"], "begun").select("digest", "valid_from").join(ended, ["digest", "valid_from"], "left_anti")
-            shown = shown.union(lasting.select("digest", F.lit(_LAST), F.col("valid_from")))
+            lasting = self._read(entry["folders"], "begun").select("resource_id", "digest", "valid_from").join(ended, ["digest", "valid_from"], "left_anti")
+            shown = shown.union(lasting.select("resource_id", "digest", F.lit(_LAST), F.col("valid_from"), F.lit(None)))
 
         # A period begins at a place without the one before it, and ends at the first place missing after it.
-        places = shown.groupBy("digest").agg(F.array_sort(F.collect_set("place")).alias("places"), F.max("since").alias("since"))
+        # Snapshots whose rows lie together by resource, as joins leave them, are grouped without another shuffle.
+        places = shown.groupBy("resource_id", "digest").agg(F.array_sort(F.collect_set("place")).alias("places"), F.max("since").alias("since"), F.first("row", ignorenulls=True).alias("row"))
         begins = F.filter("places", lambda i: ~F.array_contains("places", i - 1))
         ends = F.filter(F.transform("places", lambda i: i + 1), lambda i: ~F.array_contains("places", i))
-        runs = places.select("digest", "since", F.explode(F.arrays_zip(begins.alias("begin"), ends.alias("end"))).alias("run"))
+        periods = F.filter(F.arrays_zip(begins.alias("begin"), ends.alias("end")), lambda run: (run["begin"] != _LAST) | (run["end"] < len(dates)))
+        states = T.stored(places.select("digest", "since", periods.alias("runs"), "row").where(F.size("runs") > 0), "states")
         day = F.array(*map(F.lit, dates))
         valid_from = F.when(F.col("run.begin") == _LAST, F.col("since")).otherwise(F.get(day, F.col("run.begin")))
-        runs = T.stored(runs.select("digest", F.col("run.begin").alias("place"), valid_from.alias("valid_from"), F.get(day, F.col("run.end")).alias("valid_to")), "periods")
-
-        begun = reduce(DataFrame.unionByName, rows).join(runs.where(F.col("place") != _LAST).select("digest", "place", "valid_from"), ["digest", "place"], "left_semi")
-        begun = begun.dropDuplicates(["digest", "place"]).withColumn("valid_from", F.get(day, F.col("place"))).drop("place")
+        runs = states.select("*", F.explode("runs").alias("run")).select("digest", "row", F.col("run.begin").alias("place"), valid_from.alias("valid_from"), F.get(day, F.col("run.end")).alias("valid_to"))
+        begun = runs.where(F.col("place") != _LAST).select("row.*", "digest", "valid_from")
         folder = f"data-{uuid.uuid4().hex}"
         try:
             T.write_table(begun, f"{self.root}/{folder}", "begun")

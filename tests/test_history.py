@@ -4,6 +4,7 @@ import datetime as dt
 import random
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalake.plans.history import ResourceHistory
 
@@ -58,3 +59,16 @@ def test_a_new_history_has_no_periods(spark, scratch):
     assert history.through() is None
     with pytest.raises(ValueError, match="no snapshot"):
         history.periods()
+
+
+def test_each_snapshot_is_computed_once(spark, scratch):
+    computed = spark.sparkContext.accumulator(0)
+
+    def seen(status):
+        computed.add(1)
+        return status
+
+    once = F.udf(seen, "string").asNondeterministic()
+    frames = {day: spark.createDataFrame([(i, "Public", ["a"]) for i in range(20)], SCHEMA).withColumn("status", once("status")) for day in DAYS[:3]}
+    ResourceHistory(spark, scratch).take_in(frames)
+    assert computed.value == 60
