@@ -82,7 +82,7 @@ class WordCachingEncoder:
         split = pc.ascii_split_whitespace(texts)
         ends = np.cumsum(split.value_lengths().to_numpy(zero_copy_only=False))
         found = split.flatten().dictionary_encode()
-        words = found.dictionary.to_pylist()
+        words = found.dictionary.to_numpy(zero_copy_only=False).tolist()  # to_pylist would take ten times as long
         self.words.learn(set(words), self._encode_words)
         known = [*map(self.words.new.__getitem__, words), np.array(self.end, "<u4").tobytes()]
         sizes = np.array([len(ids) // 4 for ids in known], np.int64)
@@ -94,10 +94,21 @@ class WordCachingEncoder:
         return pa.ListArray.from_arrays(pa.array(np.concatenate([[0], borders[ends + np.arange(1, len(ends) + 1)]]).astype(np.int32)), pa.array(all_ids[places]))
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
-        normalize = self.tokenizer.normalizer.normalize_str
-        split = [([w.lower()] if w.isalpha() else self.pattern.findall(w.lower())) if w.isascii() else self.pattern.findall(normalize(w)) for w in words]
+        others = self._normalized([w for w in words if not w.isascii()])
+        normalized = [(w if w.islower() else w.lower()) if w.isascii() else next(others) for w in words]  # both caches share lower-case words
+        # Latin letters alone are one match.
+        split = [[w] if w.isalpha() and (w.isascii() or max(w) < "\u0250") else self.pattern.findall(w) for w in normalized]
         self.pieces.learn({p for pieces in split for p in pieces}, self._encode_pieces)
-        return [b"".join(map(self.pieces.new.__getitem__, pieces)) for pieces in split]
+        known = self.pieces.new
+        return [known[pieces[0]] if len(pieces) == 1 else b"".join([known[p] for p in pieces]) for pieces in split]
+
+    def _normalized(self, words: list[str]) -> Iterator[str]:
+        """Normalize many words as one text, which costs less than a call each, unless one holds white space."""
+        normalize = self.tokenizer.normalizer.normalize_str
+        for at in range(0, len(words), 200):
+            some = words[at : at + 200]
+            text = " ".join(some)
+            yield from normalize(text).split(" ") if text.split() == some else map(normalize, some)
 
     def _encode_pieces(self, pieces: list[str]) -> Iterator[bytes]:
         """Encode many pieces as one text, which costs less than a call each, and cut where words end."""

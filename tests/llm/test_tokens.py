@@ -5,6 +5,7 @@ import hashlib
 import os
 import random
 import zlib
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow as pa
@@ -51,6 +52,18 @@ def test_token_files_hold_what_the_tokenizer_gives(spark, scratch, word_bpe):
     assert [(r.doc_id, r.start) for r in found] == [expected[2][:2]]
 
 
+def test_words_are_normalized_many_at_once(word_bpe):
+    encoder, calls = token_files.WordCachingEncoder(word_bpe), []
+    tokenizer = encoder.tokenizer
+    normalizer = SimpleNamespace(normalize_str=lambda text: calls.append(text) or tokenizer.normalizer.normalize_str(text))
+    encoder.tokenizer = SimpleNamespace(normalizer=normalizer, encode_batch_fast=tokenizer.encode_batch_fast)
+    text = " ".join(f"É{i}e\u0301" for i in range(1_000))
+    assert encoder.encode(pa.array([text])).to_pylist() == [tokenizer.encode(text, add_special_tokens=False).ids]
+    assert len(calls) <= 10
+    spaced = "é\xa0b \u2003 \u0301x Ü\u2003"  # words that hold white space themselves
+    assert encoder.encode(pa.array([spaced])).to_pylist() == [tokenizer.encode(spaced, add_special_tokens=False).ids]
+
+
 def test_token_files_of_odd_tables(spark, scratch, word_bpe):
     token_files.write_tokens(spark.createDataFrame([], SCHEMA), word_bpe, f"{scratch}/empty")
     assert token_files.read_tokens(spark, f"{scratch}/empty").count() == 0
